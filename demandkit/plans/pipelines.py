@@ -39,3 +39,53 @@ def raw_weekly(wide: DataFrame, cutoff, keys: list[str] = MATERIAL_ENTITY) -> Da
     long = weekly.before(long, cutoff)
     cleaned = long.select(*[strip_blanks(F.col(k)).alias(k) for k in keys], WEEK, F.coalesce(F.col(UNITS), F.lit(0)).alias(UNITS))
     return cleaned.groupBy(*keys, WEEK).agg(F.sum(UNITS).cast("double").alias(UNITS))
+
+
+def _write_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+FORECAST_COLUMNS = [
+    "step",
+    WEEK,
+    "period",
+    "sub_period",
+    "forecast",
+    "forecast_high_95",
+    "forecast_high_90",
+    "forecast_low_90",
+    "forecast_low_95",
+]
+
+
+def forecast_pipeline(
+    weekly_df: DataFrame,
+    keys: list[str],
+    value: str,
+    family: str,
+    out: str,
+    horizon: int = 6,
+    start_year: int = 1,
+    start_period: int = 1,
+    arima_bounds: dict | None = None,
+) -> DataFrame:
+    """Fit one model per series, write models, forecast, write forecasts.
+
+    ``family`` is 'ets' (automatic exponential smoothing) or 'arima'
+    (automatic seasonal ARIMA with ``arima_bounds``). The model table keeps a
+    status per series; unfittable series get no forecast rows.
+    """
+    from demandkit.models import jobs
+
+    series = weekly_df.select(*keys, WEEK, F.col(value).alias(UNITS))
+    if family == "ets":
+        models = jobs.ets_models(series, keys, UNITS, period=52)
+    elif family == "arima":
+        models = jobs.auto_arima_models(series, keys, UNITS, period=52, **(arima_bounds or {}))
+    else:
+        raise ValueError(f"unknown model family {family!r}")
+    models = _write_read(models, f"{out}/models")
+    fc = jobs.ets_forecasts(models, keys, horizon) if family == "ets" else jobs.arima_forecasts(models, keys, horizon)
+    dated = jobs.dated_forecasts(fc, keys, start_year, start_period)
+    return _write_read(dated.select(*keys, *FORECAST_COLUMNS), f"{out}/forecasts")

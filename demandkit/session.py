@@ -59,3 +59,30 @@ def fit_partitions(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(2 * cores, configured)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable in Python workers from any directory.
+
+    The package folder is zipped once per application and added with
+    ``addPyFile``, which serves it to every executor.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="demandkit-pkg-"), "demandkit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("demandkit", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
