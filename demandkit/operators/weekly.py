@@ -84,4 +84,6 @@ def weighted_average(
     both = F.col(value).isNotNull() & F.col(weight).isNotNull()
     num = F.sum(F.when(both, F.col(value) * F.col(weight)))
     den = F.sum(F.when(both, F.col(weight)))
-    return df.groupBy(*by).agg(F.try_divide(num, den).cast("double").alias(output))
+    # Both sums are exact decimals; the quotient is taken in double precision,
+    # since a decimal quotient of these widths keeps only six places.
+    return df.groupBy(*by).agg(F.try_divide(num.cast("double"), den.cast("double")).alias(output))

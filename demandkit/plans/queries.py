@@ -316,3 +316,13 @@ def sample_rows_for_profile(spark: SparkSession, folder: str, n: int = 5000, see
 def seasonal_decompose_52(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, seasonal and residual of every series with a 52-week period."""
     return decompose.seasonal_decompose(weekly_input(spark, folder), DIMENSIONS, UNITS, period=52)
+
+
+def incremental_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly totals per series maintained by a stream over the long table."""
+    from demandkit.streaming import current_totals, start_weekly_totals
+
+    out = work_path(spark, "incremental_weekly_units")
+    query = start_weekly_totals(spark, tables.table_path(folder, "demand_long"), f"{out}/totals", f"{out}/checkpoint")
+    query.awaitTermination()
+    return current_totals(spark, f"{out}/totals")
