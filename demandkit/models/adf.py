@@ -95,7 +95,12 @@ def adf_test(y) -> dict | None:
     dof = len(z) - x.shape[1]
     if dof <= 0 or rank < x.shape[1] or ssr <= 0:
         return None
-    cov = np.linalg.inv(x.T @ x) * (ssr / dof)
+    try:
+        cov = np.linalg.inv(x.T @ x) * (ssr / dof)
+    except np.linalg.LinAlgError:
+        return None
+    if not np.isfinite(cov[0, 0]) or cov[0, 0] <= 0:
+        return None
     stat = float(beta[0] / math.sqrt(cov[0, 0]))
     crit = critical_values(len(z))
     return {

@@ -121,10 +121,13 @@ def histogram(df: DataFrame, by: str, value: str = UNITS, bins: int = 10) -> Dat
     """
     rows = df.filter(F.col(by).isNotNull() & F.col(value).isNotNull()).select(by, value)
     bounds = rows.groupBy(by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    exact = dict(rows.dtypes)[value].startswith(("decimal", "int", "bigint", "smallint", "tinyint"))
+    scaled = (F.col(value) - F.col("_lo")) * bins
+    index = F.expr(f"(({value} - _lo) * {bins}) div (_hi - _lo)") if exact else F.floor(scaled / (F.col("_hi") - F.col("_lo")))
     binned = rows.join(bounds, by).select(
         by,
         F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
-        .otherwise(F.least(F.expr(f"(({value} - _lo) * {bins}) div (_hi - _lo)") + 1, F.lit(bins)))
+        .otherwise(F.least(index + 1, F.lit(bins)))
         .cast("int")
         .alias("bin"),
     )
