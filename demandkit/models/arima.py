@@ -95,29 +95,24 @@ def expand(coef: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray, np.n
     ar[:, 0] = 1.0
     ar[:, 1 : order.p + 1] = -phi
     if order.P:
-        sar = np.zeros((rows, m * order.P + 1))
-        sar[:, 0] = 1.0
-        for i in range(order.P):
-            sar[:, m * (i + 1)] = -sphi[:, i]
+        # (1 - phi(B)) times (1 - sum Phi_i B^(m i)): shifted copies of the short factor.
         full = np.zeros((rows, ar_len + 1))
         base = ar[:, : order.p + 1]
-        for j in range(sar.shape[1]):
-            if np.any(sar[:, j] != 0):
-                full[:, j : j + order.p + 1] += base * sar[:, j : j + 1]
+        full[:, : order.p + 1] = base
+        for i in range(order.P):
+            j = m * (i + 1)
+            full[:, j : j + order.p + 1] -= base * sphi[:, i : i + 1]
         ar = full
     ma = np.zeros((rows, ma_len + 1))
     ma[:, 0] = 1.0
     ma[:, 1 : order.q + 1] = theta
     if order.Q:
-        sma = np.zeros((rows, m * order.Q + 1))
-        sma[:, 0] = 1.0
-        for i in range(order.Q):
-            sma[:, m * (i + 1)] = stheta[:, i]
         full = np.zeros((rows, ma_len + 1))
         base = ma[:, : order.q + 1]
-        for j in range(sma.shape[1]):
-            if np.any(sma[:, j] != 0):
-                full[:, j : j + order.q + 1] += base * sma[:, j : j + 1]
+        full[:, : order.q + 1] = base
+        for i in range(order.Q):
+            j = m * (i + 1)
+            full[:, j : j + order.q + 1] += base * stheta[:, i : i + 1]
         ma = full
     return -ar[:, 1:], ma[:, 1:], mu
 
@@ -144,29 +139,52 @@ def admissible(coef: np.ndarray, order: Order) -> np.ndarray:
 
 
 def css_residuals(w: np.ndarray, n: np.ndarray, a: np.ndarray, c: np.ndarray, mu: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Residuals ``e_t`` for ``t >= start``; NaN elsewhere. Zero before ``start`` in the recursion."""
+    """Residuals ``e_t`` for ``t >= start``; NaN elsewhere. Zero before ``start`` in the recursion.
+
+    The AR part involves observed values only, so it is applied to all time
+    steps at once; only the MA part needs the step-by-step recursion. Arrays
+    are time-major, so each step reads and writes contiguous memory.
+    """
     rows, t_max = w.shape
     ar_lags = np.nonzero(np.any(a != 0, axis=0))[0] + 1
     ma_lags = np.nonzero(np.any(c != 0, axis=0))[0] + 1
     pad = int(max(a.shape[1], c.shape[1], 1))
-    x = np.zeros((rows, pad + t_max))
-    x[:, pad:] = np.where(np.isnan(w), 0.0, w) - mu[:, None]
-    e = np.zeros((rows, pad + t_max))
-    aa = a[:, ar_lags - 1] if ar_lags.size else None
-    cc = c[:, ma_lags - 1] if ma_lags.size else None
-    out = np.full((rows, t_max), np.nan)
-    t0 = int(start.min(initial=0))
-    for t in range(t0, t_max):
-        pos = pad + t
-        val = x[:, pos].copy()
-        if aa is not None:
-            val -= np.sum(aa * x[:, pos - ar_lags], axis=1)
-        if cc is not None:
-            val -= np.sum(cc * e[:, pos - ma_lags], axis=1)
-        use = (t >= start) & (t < n)
-        e[:, pos] = np.where(use, val, 0.0)
-        out[:, t] = np.where(use, val, np.nan)
-    return out
+    x = np.zeros((pad + t_max, rows))
+    x[pad:] = (np.where(np.isnan(w), 0.0, w) - mu[:, None]).T
+    v = x[pad:].copy()
+    for lag in ar_lags:
+        v -= a[:, lag - 1] * x[pad - lag : pad - lag + t_max]
+    steps = np.arange(t_max)[:, None]
+    use = (steps >= start[None, :]) & (steps < n[None, :])
+    if ma_lags.size == 0:
+        return np.where(use, v, np.nan).T
+    e = np.zeros((pad + t_max, rows))
+    # Seasonal MA lags reach back at least a block, so within a block their
+    # terms are known in advance and applied to the whole block at once; only
+    # the short lags recur step by step.
+    lags = [int(lag) for lag in ma_lags]
+    long_lags = [lag for lag in lags if lag >= 4]
+    block = min(long_lags) if long_lags else t_max
+    short = [(lag, c[:, lag - 1].copy()) for lag in lags if lag < block]
+    far = [(lag, c[:, lag - 1].copy()) for lag in long_lags]
+    buf = np.empty(rows)
+    for b in range(int(start.min(initial=0)), t_max, block):
+        hi = min(b + block, t_max)
+        seg = v[b:hi].copy()
+        for lag, coef in far:
+            seg -= coef * e[pad + b - lag : pad + hi - lag]
+        if not short:
+            np.copyto(e[pad + b : pad + hi], seg, where=use[b:hi])
+            continue
+        # e starts at zero, so copying only where used leaves zeros elsewhere.
+        for t in range(b, hi):
+            pos = pad + t
+            val = seg[t - b]
+            for lag, coef in short:
+                np.multiply(coef, e[pos - lag], out=buf)
+                val -= buf
+            np.copyto(e[pos], val, where=use[t])
+    return np.where(use, e[pad:], np.nan).T
 
 
 # Exact likelihood -----------------------------------------------------------

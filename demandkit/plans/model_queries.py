@@ -283,17 +283,49 @@ def forecast_arima_normalized(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.forecast_pipeline(w, MATERIAL_ENTITY, "moving_average", "arima", out, start_year=2019, start_period=1, arima_bounds=bounds)
 
 
-def forecast_accuracy_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized ETS forecasts scored against the actual units after the cutoff."""
-    fc = forecast_ets_normalized(spark, folder)
+def _actuals_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units per material and entity from the cutoff on, missing units as zero."""
     late = _long(spark, folder).filter(F.col(WEEK) >= F.lit(FORECAST_CUTOFF).cast("date"))
-    actual = weekly.weekly_units(late, MATERIAL_ENTITY).select(*MATERIAL_ENTITY, WEEK, F.col(UNITS).cast("double").alias("actual"))
-    j = fc.join(actual, MATERIAL_ENTITY + [WEEK])
+    return weekly.weekly_units(late, MATERIAL_ENTITY).select(*MATERIAL_ENTITY, WEEK, F.col(UNITS).cast("double").alias("actual"))
+
+
+def _scored(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Forecast rows that have an actual, with the error and interval hits."""
+    j = forecasts.join(actuals, MATERIAL_ENTITY + [WEEK])
     return j.select(
         *MATERIAL_ENTITY,
         WEEK,
         "actual",
         "forecast",
         (F.col("actual") - F.col("forecast")).alias("error"),
+        F.col("actual").between(F.col("forecast_low_90"), F.col("forecast_high_90")).alias("inside_90"),
         F.col("actual").between(F.col("forecast_low_95"), F.col("forecast_high_95")).alias("inside_95"),
     )
+
+
+def forecast_accuracy_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized ETS forecasts scored against the actual units after the cutoff."""
+    scored = _scored(forecast_ets_normalized(spark, folder), _actuals_after_cutoff(spark, folder))
+    return scored.select(*MATERIAL_ENTITY, WEEK, "actual", "forecast", "error", "inside_95")
+
+
+def forecast_bias_by_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed and absolute forecast error and interval coverage per model family and entity.
+
+    Both normalized forecast pipelines (ETS and seasonal ARIMA) are scored
+    against the weeks after the cutoff. A positive ``mean_error`` means the
+    model under-forecasts the entity's demand; coverage near 0.90 and 0.95
+    means its intervals are calibrated.
+    """
+    actuals = _actuals_after_cutoff(spark, folder)
+    ets = _scored(forecast_ets_normalized(spark, folder), actuals).withColumn("model", F.lit("ets"))
+    arima = _scored(forecast_arima_normalized(spark, folder), actuals).withColumn("model", F.lit("arima"))
+    both = ets.unionByName(arima)
+    return both.groupBy("model", "corporate_entity").agg(
+        F.count(F.lit(1)).cast("bigint").alias("forecasts"),
+        F.countDistinct("material_id").cast("bigint").alias("materials"),
+        F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.avg(F.col("inside_90").cast("double")).alias("coverage_90"),
+        F.avg(F.col("inside_95").cast("double")).alias("coverage_95"),
+    )

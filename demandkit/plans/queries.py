@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
 from demandkit.functions.transforms import box_cox, log_positive, round_half_even
 from demandkit.functions.weeks import iso_week, iso_year, uk_week, us_week
-from demandkit.operators import codes, decompose, dedup, events, profile, promo, reshape, weekly, windows
+from demandkit.operators import codes, decompose, dedup, events, intermittency, profile, promo, reshape, weekly, windows
 from demandkit.session import work_path
 from demandkit.sources import tables
 
@@ -237,6 +237,11 @@ def half_length_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def series_intermittency(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero share, mean interval between non-zero weeks and demand class of each series."""
+    return intermittency.intermittency(weekly_input(spark, folder))
+
+
 def log_units(spark: SparkSession, folder: str) -> DataFrame:
     """Natural logarithm of positive weekly units."""
     return weekly_input(spark, folder).withColumn("log_units", log_positive(UNITS))
