@@ -577,7 +577,7 @@ def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int)
     def valid(x, rows):
         return admissible_low_order(x * masks[rows], union)
 
-    coef, sse = least_squares(resid, x0, valid=valid, max_iter=50)
+    coef, sse = least_squares(resid, x0, valid=valid, max_iter=50, free=masks > 0)
     coef = coef * masks
     a, c, mu = expand(coef, union)
     e = css_residuals(w, n, a, c, mu, start)

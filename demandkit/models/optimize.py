@@ -30,6 +30,7 @@ def least_squares(
     step: float = 1e-6,
     tol: float = 1e-10,
     valid: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    free: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise ``sum(residuals(x, rows)**2)`` for every problem independently.
 
@@ -37,8 +38,10 @@ def least_squares(
     parameter rows ``X`` of the problems ``rows``; NaN entries are ignored and
     an infinite entry marks the parameters as infeasible. ``valid(X, rows)``
     may reject parameters outside a feasible region. The Jacobian is taken by
-    forward differences, all of its columns in one batched call. Returns the
-    parameters and the minimised sums of squares.
+    forward differences, all of its columns in one batched call. ``free``
+    (problems x parameters, boolean) marks the parameters a problem actually
+    uses; only those are perturbed, the others keep a zero Jacobian column.
+    Returns the parameters and the minimised sums of squares.
     """
     x = np.array(x0, dtype=float, copy=True)
     p, k = x.shape
@@ -55,12 +58,17 @@ def least_squares(
             break
         xa, ra, sa = x[idx], r[idx], sse[idx]
         h = step * np.maximum(1.0, np.abs(xa))
-        pert = np.repeat(xa[:, None, :], k, axis=1)
-        pert[:, np.arange(k), np.arange(k)] += h
-        rp = residuals(pert.reshape(-1, k), np.repeat(idx, k)).reshape(idx.size, k, -1)
         ra0 = np.where(np.isnan(ra), 0.0, ra)
+        if free is None:
+            pi, pj = np.repeat(np.arange(idx.size), k), np.tile(np.arange(k), idx.size)
+        else:
+            pi, pj = np.nonzero(free[idx])
+        pert = xa[pi].copy()
+        pert[np.arange(pi.size), pj] += h[pi, pj]
+        rp = residuals(pert, idx[pi])
+        jac = np.zeros((idx.size, k, ra.shape[1]))
         with np.errstate(invalid="ignore", over="ignore"):
-            jac = (np.where(np.isnan(rp), 0.0, rp) - ra0[:, None, :]) / h[:, :, None]
+            jac[pi, pj] = (np.where(np.isnan(rp), 0.0, rp) - ra0[pi]) / h[pi, pj][:, None]
         jac = np.where(np.isfinite(jac), jac, 0.0)
         a = jac @ np.swapaxes(jac, 1, 2)
         g = np.einsum("pkt,pt->pk", jac, ra0)
