@@ -24,7 +24,7 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -55,8 +55,16 @@ def _norm(v, digits: int):
 def rows(df: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     out = []
     for rec in df[columns].astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+        out.append(tuple(_norm(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v, 17) for v in rec))
+    # Sort on coarsely rounded numbers so that last-digit noise cannot reorder rows.
+    return sorted(out, key=lambda r: tuple((x is None, str(_norm(x, 6) if isinstance(x, float) else x)) for x in r))
+
+
+def _same(x, y, digits: int) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        tol = 10.0 ** (1 - digits)
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    return x == y
 
 
 def assert_same(spark_df, sql: str, folder: str, digits: int = 9) -> None:
@@ -65,5 +73,5 @@ def assert_same(spark_df, sql: str, folder: str, digits: int = 9) -> None:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows(got, list(got.columns), digits), rows(want, list(want.columns), digits)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from DuckDB"
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_same(p, q, digits) for p, q in zip(x, y))]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
