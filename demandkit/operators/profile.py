@@ -120,18 +120,22 @@ def histogram(df: DataFrame, by: str, value: str = UNITS, bins: int = 10) -> Dat
     computed by exact integral division. A group with ``lo = hi`` has bin 1 only.
     """
     rows = df.filter(F.col(by).isNotNull() & F.col(value).isNotNull()).select(by, value)
-    bounds = rows.groupBy(by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    # Rows are first counted per distinct value (combined map-side), so only
+    # distinct values, not every row of a hot group, meet the bounds in the join.
+    values = rows.groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
+    bounds = values.groupBy(by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     exact = dict(rows.dtypes)[value].startswith(("decimal", "int", "bigint", "smallint", "tinyint"))
     scaled = (F.col(value) - F.col("_lo")) * bins
     index = F.expr(f"(({value} - _lo) * {bins}) div (_hi - _lo)") if exact else F.floor(scaled / (F.col("_hi") - F.col("_lo")))
-    binned = rows.join(bounds, by).select(
+    binned = values.join(bounds, by).select(
         by,
         F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
         .otherwise(F.least(index + 1, F.lit(bins)))
         .cast("int")
         .alias("bin"),
+        "_c",
     )
-    counts = binned.groupBy(by, "bin").agg(F.count(F.lit(1)).alias("rows"))
+    counts = binned.groupBy(by, "bin").agg(F.sum("_c").alias("rows"))
     grid = bounds.select(
         by,
         "_lo",

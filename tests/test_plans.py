@@ -28,3 +28,24 @@ def test_series_windows_are_partitioned(spark):
 def test_aggregation_is_partial_before_the_shuffle(spark):
     plan = _plan(queries.latest_load_per_week(spark, data_dir("sf0.001")))
     assert "partial_max" in plan or "partial_" in plan
+
+
+def test_event_matching_is_a_broadcast_equi_join(spark):
+    from demandkit.operators import events
+    from demandkit.sources import tables
+
+    folder = data_dir("sf0.001")
+    df = events.normalize_events(tables.read_table(spark, folder, "demand_long"), tables.read_table(spark, folder, "event_calendar"))
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_model_fits_run_on_arrow_batches(spark):
+    from demandkit.columns import DIMENSIONS
+    from demandkit.models import jobs
+
+    df = jobs.adf_by_series(queries.weekly_input(spark, data_dir("sf0.001")), DIMENSIONS)
+    plan = _plan(df)
+    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    assert "BatchEvalPython" not in plan
