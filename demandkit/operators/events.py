@@ -22,13 +22,24 @@ from demandkit.functions.weeks import us_week
 from demandkit.operators.joins import broadcast_if_small
 
 
-def event_weeks(events: DataFrame) -> DataFrame:
+def event_weeks(events: DataFrame, split_years: bool = False) -> DataFrame:
     """Distinct (event_name, base_year, week) cells of the usable named events.
 
     ``base_year`` is the year of the sales rows the event's baseline comes
-    from: one year before the event.
+    from: one year before the event. By default an event crossing New Year
+    has no cell. With ``split_years`` it is cut at each New Year and every
+    piece matches in its own year.
     """
-    e = events.filter(F.col("event_name").isNotNull()).select(
+    named = events.filter(F.col("event_name").isNotNull())
+    if split_years:
+        years = F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("_y")
+        pieces = named.filter(F.col("end_date") >= F.col("start_date")).select("event_name", "start_date", "end_date", years)
+        named = pieces.select(
+            "event_name",
+            F.greatest(F.col("start_date"), F.make_date(F.col("_y"), F.lit(1), F.lit(1))).alias("start_date"),
+            F.least(F.col("end_date"), F.make_date(F.col("_y"), F.lit(12), F.lit(31))).alias("end_date"),
+        )
+    e = named.select(
         "event_name",
         F.year("start_date").alias("_sy"),
         F.year("end_date").alias("_ey"),
@@ -49,48 +60,70 @@ def with_week_year(long: DataFrame) -> DataFrame:
     return long.withColumn("week", us_week(F.col(WEEK))).withColumn("year", F.year(WEEK).cast("int"))
 
 
-def matched_rows(long: DataFrame, events: DataFrame) -> DataFrame:
-    """Sales rows tagged with each event one year after them, by equality on (year, week)."""
-    cells = broadcast_if_small(event_weeks(events))
-    tagged = with_week_year(long)
-    return tagged.join(cells, (tagged["year"] == cells["base_year"]) & (tagged["week"] == cells["week"])).select(
-        tagged["*"], cells["event_name"]
-    )
-
+def matched_rows(long: DataFrame, events: DataFrame, split_years: bool = False, by_event: bool = True) -> DataFrame:
+    """Sales rows tagged with each event one year after them, by equality on (year, week).
 
-def prior_year_baselines(long: DataFrame, events: DataFrame, keys: list[str] = DIMENSIONS, value: str = UNITS) -> DataFrame:
+    Without ``by_event`` a row is matched once however many events share its
+    week, and carries no event name.
+    """
+    cells = event_weeks(events, split_years)
+    if not by_event:
+        cells = cells.select("base_year", "week").distinct()
+    cells = broadcast_if_small(cells)
+    tagged = with_week_year(long)
+    names = [cells["event_name"]] if by_event else []
+    return tagged.join(cells, (tagged["year"] == cells["base_year"]) & (tagged["week"] == cells["week"])).select(tagged["*"], *names)
+
+
+def prior_year_baselines(
+    long: DataFrame,
+    events: DataFrame,
+    keys: list[str] = DIMENSIONS,
+    value: str = UNITS,
+    split_years: bool = False,
+    by_event: bool = True,
+) -> DataFrame:
     """Mean of non-null units per series, week, year and event over matched rows.
 
     ``year`` is the year of the averaged rows; the baseline applies to the
     same week one year later. ``matched_rows`` counts the rows, repeats
-    included. Null keys group together.
+    included. Null keys group together. Without ``by_event`` there is one
+    baseline per series, week and year, whatever events share the week.
     """
-    m = matched_rows(long, events)
-    return m.groupBy(*keys, "week", "year", "event_name").agg(
+    m = matched_rows(long, events, split_years, by_event)
+    group = [*keys, "week", "year"] + (["event_name"] if by_event else [])
+    return m.groupBy(*group).agg(
         F.avg(F.col(value).cast("double")).alias("baseline"),
         F.count(F.lit(1)).alias("matched_rows"),
     )
 
 
-def _target_cells(events: DataFrame) -> DataFrame:
+def _target_cells(events: DataFrame, split_years: bool = False) -> DataFrame:
     """Distinct (year, week) pairs whose rows may be replaced."""
-    cells = event_weeks(events)
+    cells = event_weeks(events, split_years)
     return cells.select((F.col("base_year") + 1).alias("_ty"), F.col("week").alias("_tw")).distinct()
 
 
-def _split_candidates(long: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_candidates(long: DataFrame, events: DataFrame, split_years: bool = False) -> tuple[DataFrame, DataFrame]:
     """Rows in a week some baseline could replace, and all other rows.
 
     Both sides come from a broadcast semi or anti join, so only candidate
     rows take part in the shuffle join with the baselines.
     """
-    cells = broadcast_if_small(_target_cells(events))
+    cells = broadcast_if_small(_target_cells(events, split_years))
     tagged = with_week_year(long)
     cond = (tagged["year"] == cells["_ty"]) & (tagged["week"] == cells["_tw"])
     return tagged.join(cells, cond, "left_semi"), tagged.join(cells, cond, "left_anti")
 
 
-def normalize_events(long: DataFrame, events: DataFrame, keys: list[str] = DIMENSIONS, value: str = UNITS) -> DataFrame:
+def normalize_events(
+    long: DataFrame,
+    events: DataFrame,
+    keys: list[str] = DIMENSIONS,
+    value: str = UNITS,
+    split_years: bool = False,
+    on_overlap: str = "repeat",
+) -> DataFrame:
     """Replace event weeks by the same week's average one year earlier.
 
     Every row comes out once per baseline of the same series (null keys never
@@ -99,10 +132,16 @@ def normalize_events(long: DataFrame, events: DataFrame, keys: list[str] = DIMEN
     with different names thus repeat rows. Baselines use raw values, so
     events in consecutive years do not chain. Other columns are dropped; the
     value becomes a double.
+
+    ``on_overlap='collapse'`` keeps every row once instead: its baseline is
+    the mean over the prior-year rows of all events sharing the week.
+    ``split_years`` lets events that cross New Year match piecewise.
     """
-    base = prior_year_baselines(long, events, keys, value)
+    if on_overlap not in ("repeat", "collapse"):
+        raise ValueError(f"on_overlap must be 'repeat' or 'collapse', not {on_overlap!r}")
+    base = prior_year_baselines(long, events, keys, value, split_years, by_event=on_overlap == "repeat")
     base = base.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("week").alias("_b_week"), F.col("year").alias("_b_year"), "baseline")
-    candidates, others = _split_candidates(long.select(*keys, WEEK, value), events)
+    candidates, others = _split_candidates(long.select(*keys, WEEK, value), events, split_years)
     cond = None
     for k in keys:
         c = candidates[k] == base[f"_b_{k}"]

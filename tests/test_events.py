@@ -80,3 +80,36 @@ def test_calendar_validation(spark):
     assert got[("new_year", D(2020, 12, 20))] == (1, "crosses_year", False)
     assert got[(None, D(2020, 5, 31))] == (1, "unnamed", False)
     assert got[("late", D(2021, 5, 9))] == (1, "reversed", False)
+
+
+def _units(rows):
+    return sorted(((r.material_id or "", r.week_date, r.units_sold) for r in rows), key=lambda t: (t[0], t[1], t[2] is None, t[2] or 0))
+
+
+def test_collapse_keeps_each_row_once(spark):
+    long, events = _frames(spark)
+    out = normalize_events(long, events, keys=["material_id"], on_overlap="collapse").collect()
+    assert len(out) == len(ROWS)
+    got = {(r.material_id, r.week_date): r.units_sold for r in out}
+    # Both events cover this week; the baseline is the mean of the prior-year rows once.
+    assert got[("a", D(2020, 3, 21))] == 20.0
+    assert got[("b", D(2020, 3, 14))] == 5.5 and got[("a", D(2021, 3, 13))] == 100.0
+
+
+def test_split_years_matches_events_across_new_year(spark):
+    long, events = _frames(spark)
+    default = {(r.material_id, r.week_date): r.units_sold for r in normalize_events(long, events, keys=["material_id"]).collect()}
+    split = _units(normalize_events(long, events, keys=["material_id"], split_years=True).collect())
+    assert default[("a", D(2020, 12, 26))] == 500.0
+    assert ("a", D(2020, 12, 26), 40.0) in split and ("a", D(2020, 12, 26), 500.0) not in split
+    # Everything else is as without the switch.
+    rest = [t for t in split if t[:2] != ("a", D(2020, 12, 26))]
+    assert rest == [t for t in _units(normalize_events(long, events, keys=["material_id"]).collect()) if t[:2] != ("a", D(2020, 12, 26))]
+
+
+def test_unknown_overlap_mode_is_rejected(spark):
+    import pytest
+
+    long, events = _frames(spark)
+    with pytest.raises(ValueError):
+        normalize_events(long, events, keys=["material_id"], on_overlap="merge")
