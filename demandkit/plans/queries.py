@@ -242,6 +242,11 @@ def series_intermittency(spark: SparkSession, folder: str) -> DataFrame:
     return intermittency.intermittency(weekly_input(spark, folder))
 
 
+def croston_forecast(spark: SparkSession, folder: str, alpha: float = 0.1, horizon: int = 6) -> DataFrame:
+    """Six-week Croston and SBA forecasts of every series with demand, for intermittent series."""
+    return intermittency.croston(weekly_input(spark, folder), alpha=alpha, horizon=horizon)
+
+
 def log_units(spark: SparkSession, folder: str) -> DataFrame:
     """Natural logarithm of positive weekly units."""
     return weekly_input(spark, folder).withColumn("log_units", log_positive(UNITS))
