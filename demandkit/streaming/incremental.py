@@ -42,10 +42,15 @@ def start_weekly_totals(
     output: str,
     checkpoint: str,
     keys: list[str] = DIMENSIONS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 256,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream of running totals from ``source`` into ``output``."""
+    """Start the stream of running totals from ``source`` into ``output``.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a backlog of many
+    files is worked off in batches of bounded size, each one a state-store
+    commit, instead of one enormous batch or one commit per file.
+    """
     rows = _stream_source(spark, source, max_files_per_trigger)
     totals = rows.groupBy(*keys, WEEK).agg(
         F.sum(F.coalesce(F.col(UNITS), F.lit(0))).alias(UNITS),
