@@ -54,12 +54,14 @@ def conversion_audit(wide: DataFrame, keys: list[str] = DIMENSIONS, examples: in
     flagged = cells.select("source_column", "cell", failing.alias("failing"))
     agg = flagged.groupBy("source_column").agg(
         F.count_if("failing").alias("failed"),
-        F.expr(f"approx_top_k(CASE WHEN failing THEN cell END, {int(examples)})").alias("top"),
+        # Cells that do not fail count as one null item; ask for one more and drop it.
+        F.expr(f"approx_top_k(CASE WHEN failing THEN cell END, {int(examples) + 1})").alias("top"),
     )
+    items = F.filter(F.transform("top", lambda x: x["item"]), lambda x: x.isNotNull())
     return agg.select(
         "source_column",
         F.col("failed").cast("bigint").alias("failed"),
-        F.coalesce(F.transform("top", lambda x: x["item"]), F.array().cast("array<string>")).alias("examples"),
+        F.coalesce(F.slice(items, 1, int(examples)), F.array().cast("array<string>")).alias("examples"),
     )
 
 
