@@ -69,16 +69,21 @@ def forecast_pipeline(
     start_year: int = 1,
     start_period: int = 1,
     arima_bounds: dict | None = None,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Fit one model per series, write models, forecast, write forecasts.
 
     ``family`` is 'ets' (automatic exponential smoothing) or 'arima'
     (automatic seasonal ARIMA with ``arima_bounds``). The model table keeps a
-    status per series; unfittable series get no forecast rows.
+    status per series; unfittable series get no forecast rows. Models see
+    row positions, so an absent week is skipped; ``fill_gaps`` inserts it
+    with zero units first, so that positions follow the calendar.
     """
     from demandkit.models import jobs
 
     series = weekly_df.select(*keys, WEEK, F.col(value).alias(UNITS))
+    if fill_gaps:
+        series = weekly.fill_week_gaps(series, keys, UNITS).drop("filled")
     if family == "ets":
         models = jobs.ets_models(series, keys, UNITS, period=52)
     elif family == "arima":

@@ -134,3 +134,23 @@ def test_grid_ranks_within_differences(spark):
     orders = [arima.Order(p, d, q, P, D, Q, 12) for p in (0, 1) for d in (0, 1) for q in (0, 1) for P in (0, 1) for D in (0, 1) for Q in (0, 1)]
     out = jobs.order_grid_search(_weekly(spark, {"s": vals}), ["series_id"], orders).collect()
     assert len(out) == 64 and all(r.status == "ok" for r in out)
+
+
+def test_pipeline_can_fill_absent_weeks_before_fitting(spark):
+    import datetime as dt
+    import tempfile
+
+    from demandkit.plans.pipelines import forecast_pipeline
+
+    start = dt.date(2020, 1, 4)
+    rows = [("m", "e", start + dt.timedelta(days=7 * i), 50.0 + (i % 5)) for i in range(40) if i != 20]
+    weekly_df = spark.createDataFrame(rows, "material_id string, corporate_entity string, week_date date, units double")
+    keys = ["material_id", "corporate_entity"]
+    plain = forecast_pipeline(weekly_df, keys, "units", "ets", tempfile.mkdtemp(prefix="demandkit-test-"), start_year=2020)
+    filled = forecast_pipeline(weekly_df, keys, "units", "ets", tempfile.mkdtemp(prefix="demandkit-test-"), start_year=2020, fill_gaps=True)
+    last = start + dt.timedelta(days=7 * 39)
+    for out in (plain, filled):
+        got = sorted(out.collect(), key=lambda r: r.step)
+        assert [r.week_date for r in got] == [last + dt.timedelta(days=7 * s) for s in range(1, 7)]
+    # With the gap filled the model sees 40 positions, so the labels advance by one.
+    assert sorted(r.sub_period for r in filled.collect()) == [s + 1 for s in sorted(r.sub_period for r in plain.collect())]
