@@ -221,13 +221,35 @@ def describe(df: DataFrame, keys: list[str], value: str = UNITS) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, oversample: float = 2.0) -> DataFrame:
     """A repeatable sample of ``min(n, rows)`` rows.
 
     Rows are ranked by a seeded hash of their content and the ``n`` lowest
     kept, with the row itself breaking ties; the result depends only on the
-    seed and the data, not on partitioning. Each partition keeps its own
-    ``n`` best before the final merge, so no task holds more than ``n`` rows.
+    seed and the data, not on partitioning.
+
+    A global sort-and-limit would send every input partition's best ``n``
+    rows to one task. Instead the hash, read as a fraction in [0, 1), is
+    first compared with a threshold that about ``oversample * n`` rows pass;
+    only those are checkpointed and ranked. Every row below the threshold is
+    kept, so the ``n`` lowest rows overall are among them whenever at least
+    ``n`` pass; if fewer pass (rare), the threshold is raised and the filter
+    repeated.
     """
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
-    return df.withColumn("_h", h).orderBy("_h", *df.columns).limit(n).drop("_h")
+    from demandkit.session import shared_dir
+
+    total = df.count()
+    if total == 0 or n <= 0:
+        return df.limit(0)
+    shared_dir(df.sparkSession)
+    # 53 high bits of the 64-bit hash as a fraction, exact in a double.
+    fraction = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns]), 11) / float(2**53)
+    ranked = df.withColumn("_u", fraction)
+    share = min(1.0, oversample * n / total + 1e-9)
+    while True:
+        kept = ranked.filter(F.col("_u") < share) if share < 1.0 else ranked
+        kept = kept.checkpoint()
+        if share >= 1.0 or kept.count() >= n:
+            break
+        share = min(1.0, share * 4)
+    return kept.orderBy("_u", *df.columns).limit(n).drop("_u")

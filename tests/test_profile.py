@@ -39,3 +39,12 @@ def test_sample_is_repeatable_whole_rows_and_independent_of_partitioning(spark):
         picked[tuple(r)] = picked.get(tuple(r), 0) + 1
     assert all(counts.get(k, 0) >= n for k, n in picked.items())
     assert sample_rows(long.limit(10), 500, seed=7).count() == 10
+
+
+def test_sample_threshold_gives_the_same_rows_as_a_full_sort(spark):
+    long = spark.read.parquet(f"{data_dir('odd')}/demand_long.parquet")
+    # A tiny oversample lets too few rows pass the first threshold, forcing the retry.
+    retried = sample_rows(long, 500, seed=11, oversample=0.5).collect()
+    # An oversample this large keeps every row, so the ranking is a plain full sort.
+    full = sample_rows(long, 500, seed=11, oversample=1e9).collect()
+    assert sorted(map(tuple, retried), key=str) == sorted(map(tuple, full), key=str)
