@@ -154,3 +154,28 @@ def test_pipeline_can_fill_absent_weeks_before_fitting(spark):
         assert [r.week_date for r in got] == [last + dt.timedelta(days=7 * s) for s in range(1, 7)]
     # With the gap filled the model sees 40 positions, so the labels advance by one.
     assert sorted(r.sub_period for r in filled.collect()) == [s + 1 for s in sorted(r.sub_period for r in plain.collect())]
+
+
+def test_fits_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from demandkit.columns import DIMENSIONS
+    from demandkit.models import jobs
+    from demandkit.plans.queries import weekly_input
+
+    w = weekly_input(spark, data_dir("odd"))
+    some = [r.material_id for r in w.select("material_id").distinct().orderBy("material_id").limit(3).collect()]
+    w = w.filter(F.col("material_id").isin(some)).cache()
+
+    def fitted(df):
+        arima = jobs.auto_arima_models(df, DIMENSIONS, period=52, max_p=1, max_q=1, max_P=1, max_Q=1, max_order=3)
+        ets = jobs.ets_models(df, DIMENSIONS, period=52)
+        a = {tuple(r[:8]): (r.p, r.d, r.q, r.seasonal_p, r.seasonal_d, r.seasonal_q, r.aicc) for r in arima.collect()}
+        e = {tuple(r[:8]): (r.error, r.trend, r.season, r.aicc, r.alpha) for r in ets.collect()}
+        return a, e
+
+    one = fitted(w.repartition(1))
+    many = fitted(w.orderBy(F.rand(5)).repartition(7))
+    assert len(one[0]) > 20
+    assert one == many
