@@ -34,3 +34,29 @@ def test_conversion_audit_counts_and_examples(spark):
             assert len(examples) == len(set(examples)) <= 10
             assert set(examples) <= failing.get(col, set())
             assert (len(examples) > 0) == (failed > 0)
+
+
+def test_latin1_csv_extract_round_trips_as_text(spark):
+    import tempfile
+
+    from demandkit.sources.tables import read_csv_text
+
+    # Made-up extract rows: a quoted comma, an embedded quote, Latin-1 letters,
+    # blank and missing cells and an over-long partner name.
+    rows = [
+        ("PK_20", "m_329 ", "Société, Nord", 'say "hi"', "12", "1,234"),
+        ("PK_20", "M_330", "Müller\tGmbH", "Ærø " + "x" * 300, " ", None),
+        ("PK_21", "M_331", None, "", "-3.5", "N/A"),
+    ]
+    schema = "package_size_name string, material_id string, partner string, banner string, wk_2019_01_05 string, wk_2019_01_12 string"
+    df = spark.createDataFrame(rows, schema)
+    path = f"{tempfile.mkdtemp(prefix='demandkit-csv-')}/extract"
+    df.coalesce(1).write.option("header", True).option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"').option("emptyValue", "").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    back = read_csv_text(spark, path)
+    assert back.columns == df.columns and all(t == "string" for _, t in back.dtypes)
+    got = sorted((tuple(r) for r in back.collect()), key=str)
+    # An empty field and a missing one both read back as null, as the extract's blank cells are.
+    want = sorted((tuple(None if v == "" else v for v in r) for r in rows), key=str)
+    assert got == want
