@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandkit.columns import UNITS, WEEK
-from demandkit.session import fit_partitions, ship_package
+from demandkit.session import fit_partitions, shared_dir, ship_package
 
 MIN_ROWS = 20
 CHUNK = 256
@@ -38,9 +38,18 @@ def pack_series(weekly: DataFrame, keys: list[str], value: str = UNITS, time: st
 
 
 def _spread(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """Checkpoint the packed rows and spread them for fitting.
+
+    The checkpoint (under ``spark.checkpoint.dir``) cuts the lineage before the
+    CPU-heavy stage, so a lost executor re-reads packed series instead of
+    recomputing the aggregation behind them, and it makes the row count cheap,
+    which sizes the partitions.
+    """
     spark = packed.sparkSession
     ship_package(spark)
-    n = fit_partitions(spark)
+    shared_dir(spark)
+    packed = packed.checkpoint()
+    n = fit_partitions(spark, packed.count())
     return packed.repartition(n, *[F.col(k) for k in keys]) if keys else packed.repartition(n)
 
 

@@ -50,15 +50,21 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/demandkit/{name}/{uuid.uuid4().hex}"
 
 
-def fit_partitions(spark: SparkSession) -> int:
+def fit_partitions(spark: SparkSession, items: int | None = None, per_partition: int = 64) -> int:
     """Partitions for CPU-bound per-series work.
 
     Adaptive execution coalesces by bytes, and packed series are small, so
-    model fitting repartitions explicitly to keep every core busy.
+    model fitting repartitions explicitly. With the number of series known,
+    each partition gets about ``per_partition`` of them, so that the slowest
+    tasks do not hold up the stage, up to eight partitions per core; without
+    it, two per core (or the shuffle partitions, if more).
     """
     cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2 * cores, configured)
+    if items is None:
+        return max(2 * cores, configured)
+    wanted = -(-int(items) // per_partition)
+    return int(max(1, min(wanted, max(8 * cores, configured))))
 
 
 _SHIPPED: set[str] = set()
