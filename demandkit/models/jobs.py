@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandkit.columns import UNITS, WEEK
-from demandkit.session import fit_partitions, shared_dir, ship_package
+from demandkit.session import fit_partitions, ship_package, work_path
 
 MIN_ROWS = 20
 CHUNK = 256
+# Exact-likelihood fits spend much of their time in per-step overhead of the
+# Kalman recursion, which larger batches amortise; they use bigger partitions
+# and chunks than the other models.
+EXACT_PER_PARTITION = 512
+EXACT_CHUNK = 1024
 
 
 def _schema(keys_schema: StructType, extra: str) -> str:
@@ -37,27 +42,32 @@ def pack_series(weekly: DataFrame, keys: list[str], value: str = UNITS, time: st
     return g.select(*keys, F.col("_p.d").alias("days"), F.col("_p.v").alias("values"), F.size("_p").alias("n_rows"), seed.alias("seed"))
 
 
-def _spread(packed: DataFrame, keys: list[str]) -> DataFrame:
-    """Checkpoint the packed rows and spread them for fitting.
+def _spread(packed: DataFrame, keys: list[str], per_partition: int = 64) -> DataFrame:
+    """Write the packed rows and spread them for fitting.
 
-    The checkpoint (under ``spark.checkpoint.dir``) cuts the lineage before the
-    CPU-heavy stage, so a lost executor re-reads packed series instead of
-    recomputing the aggregation behind them, and it makes the row count cheap,
-    which sizes the partitions.
+    The packed table is written once under ``spark.checkpoint.dir`` and read
+    back: that cuts the lineage before the CPU-heavy stage, so a lost executor
+    re-reads packed series instead of recomputing the aggregation behind
+    them, and the row count that sizes the partitions comes from the file
+    footers.
     """
     spark = packed.sparkSession
     ship_package(spark)
-    shared_dir(spark)
-    packed = packed.checkpoint()
-    n = fit_partitions(spark, packed.count())
+    path = work_path(spark, "packed_series")
+    packed.write.parquet(path)
+    packed = spark.read.parquet(path)
+    n = fit_partitions(spark, packed.count(), per_partition)
     return packed.repartition(n, *[F.col(k) for k in keys]) if keys else packed.repartition(n)
 
 
-def _map_chunks(df: DataFrame, fn, schema: str) -> DataFrame:
+def _map_chunks(df: DataFrame, fn, schema: str, chunk: int = CHUNK) -> DataFrame:
     def run(batches):
         for pdf in batches:
-            for s in range(0, len(pdf), CHUNK):
-                out = fn(pdf.iloc[s : s + CHUNK].reset_index(drop=True))
+            # Even chunks of at most ``chunk`` rows, so no chunk is a small remainder.
+            parts = -(-len(pdf) // chunk)
+            size = -(-len(pdf) // max(parts, 1))
+            for s in range(0, len(pdf), max(size, 1)):
+                out = fn(pdf.iloc[s : s + size].reset_index(drop=True))
                 if out is not None and len(out):
                     yield _nulls_as_none(out)
 
@@ -364,7 +374,7 @@ def fixed_arima_models(weekly: DataFrame, keys: list[str], order, value: str = U
     """
     from demandkit.models.arima import fit_exact, observed_information_se
 
-    packed = _spread(pack_series(weekly, keys, value), keys)
+    packed = _spread(pack_series(weekly, keys, value), keys, EXACT_PER_PARTITION)
     schema = _schema(weekly.select(*keys).schema, FIXED_COLUMNS)
     names = [c.split(" ")[0] for c in FIXED_COLUMNS.split(", ")]
     terms = _order_terms(order)
@@ -400,7 +410,7 @@ def fixed_arima_models(weekly: DataFrame, keys: list[str], order, value: str = U
             res[c] = res[c].astype("Int64")
         return pd.concat([_key_frame(pdf, keys, list(range(len(pdf)))), res[names]], axis=1)
 
-    return _map_chunks(packed, fn, schema)
+    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
 def fixed_arima_residuals(weekly: DataFrame, keys: list[str], order, value: str = UNITS, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -412,7 +422,7 @@ def fixed_arima_residuals(weekly: DataFrame, keys: list[str], order, value: str
     """
     from demandkit.models.arima import fit_exact
 
-    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys)
+    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys, EXACT_PER_PARTITION)
     schema = _schema(weekly.select(*keys).schema, "day int, units_sold double, fitted double, residual double")
     lag = order.d + order.m * order.D
 
@@ -433,7 +443,7 @@ def fixed_arima_residuals(weekly: DataFrame, keys: list[str], order, value: str
                 recs.append({"day": int(pdf["days"][i][t]), "units_sold": float(y[t]), "fitted": float(fitted[t]), "residual": float(y[t] - fitted[t])})
         return pd.concat([_key_frame(pdf, keys, rows), pd.DataFrame(recs)], axis=1)
 
-    return _map_chunks(packed, fn, schema)
+    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
 def dynamic_predictions(weekly: DataFrame, keys: list[str], order, start: int, end: int, value: str = UNITS, min_rows: int | None = None) -> DataFrame:
@@ -446,7 +456,7 @@ def dynamic_predictions(weekly: DataFrame, keys: list[str], order, start: int, e
     from demandkit.models.arima import fit_exact, forecast_from_state, integrate, kalman_filter
 
     min_rows = end + 1 if min_rows is None else min_rows
-    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys)
+    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys, EXACT_PER_PARTITION)
     schema = _schema(weekly.select(*keys).schema, "position int, day int, prediction double")
     lag = order.d + order.m * order.D
     steps = end - start + 1
@@ -471,14 +481,14 @@ def dynamic_predictions(weekly: DataFrame, keys: list[str], order, start: int, e
                 recs.append({"position": start + h, "day": int(pdf["days"][i][start + h]), "prediction": float(yf[j, h])})
         return pd.concat([_key_frame(pdf, keys, rows), pd.DataFrame(recs)], axis=1)
 
-    return _map_chunks(packed, fn, schema)
+    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
 def long_forecasts(weekly: DataFrame, keys: list[str], order, holdout: int, steps: int, min_rows: int, value: str = UNITS) -> DataFrame:
     """Fit a fixed order on all but the last ``holdout`` rows and forecast ``steps`` ahead."""
     from demandkit.models.arima import fit_exact, forecast_from_state, integrate
 
-    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys)
+    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys, EXACT_PER_PARTITION)
     schema = _schema(weekly.select(*keys).schema, "step int, day int, forecast double")
 
     def fn(pdf):
@@ -497,7 +507,7 @@ def long_forecasts(weekly: DataFrame, keys: list[str], order, holdout: int, step
                 recs.append({"step": h + 1, "day": last + 7 * (h + 1), "forecast": float(yf[j, h])})
         return pd.concat([_key_frame(pdf, keys, rows), pd.DataFrame(recs)], axis=1)
 
-    return _map_chunks(packed, fn, schema)
+    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
 def one_step_backtest(weekly: DataFrame, keys: list[str], order, origins: int, min_rows: int, value: str = UNITS, log: bool = True) -> DataFrame:
@@ -515,7 +525,7 @@ def one_step_backtest(weekly: DataFrame, keys: list[str], order, origins: int, m
         packed = packed.filter(F.array_min("values") > 0)
     # One row per series and origin; each row still carries only its own series.
     packed = packed.withColumn("origin", F.explode(F.sequence(F.col("n_rows") - origins, F.col("n_rows") - 1)))
-    packed = _spread(packed, keys + ["origin"])
+    packed = _spread(packed, keys + ["origin"], EXACT_PER_PARTITION)
     schema = _schema(weekly.select(*keys).schema, "day int, actual double, forecast double, squared_error double")
 
     def fn(pdf):
@@ -533,7 +543,7 @@ def one_step_backtest(weekly: DataFrame, keys: list[str], order, origins: int, m
             recs.append({"day": int(pdf["days"][j][int(o)]), "actual": actual, "forecast": float(yf[j]), "squared_error": float((actual - yf[j]) ** 2)})
         return pd.concat([_key_frame(pdf, keys, list(range(len(pdf)))), pd.DataFrame(recs)], axis=1)
 
-    return _map_chunks(packed, fn, schema)
+    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
 def order_grid_search(weekly: DataFrame, keys: list[str], orders: list, value: str = UNITS, min_rows: int = MIN_ROWS) -> DataFrame:

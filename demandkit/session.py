@@ -64,6 +64,8 @@ def fit_partitions(spark: SparkSession, items: int | None = None, per_partition:
     if items is None:
         return max(2 * cores, configured)
     wanted = -(-int(items) // per_partition)
+    # Whole waves: a last wave with few tasks would leave most cores idle.
+    wanted = -(-wanted // cores) * cores
     return int(max(1, min(wanted, max(8 * cores, configured))))
 
 
