@@ -318,9 +318,23 @@ def forecast_bias_by_entity(spark: SparkSession, folder: str) -> DataFrame:
     means its intervals are calibrated.
     """
     actuals = _actuals_after_cutoff(spark, folder)
-    ets = _scored(forecast_ets_normalized(spark, folder), actuals).withColumn("model", F.lit("ets"))
-    arima = _scored(forecast_arima_normalized(spark, folder), actuals).withColumn("model", F.lit("arima"))
-    both = ets.unionByName(arima)
+    scored = {
+        "ets": _scored(forecast_ets_normalized(spark, folder), actuals),
+        "arima": _scored(forecast_arima_normalized(spark, folder), actuals),
+    }
+    return bias_by_entity(scored)
+
+
+def bias_by_entity(scored: dict[str, DataFrame]) -> DataFrame:
+    """Per model family and entity: forecasts scored, materials, mean and absolute error, coverage.
+
+    ``scored`` maps a family name to its scored forecast rows (material,
+    entity, week, actual, forecast, error, inside_90, inside_95).
+    """
+    frames = [df.withColumn("model", F.lit(name)) for name, df in scored.items()]
+    both = frames[0]
+    for df in frames[1:]:
+        both = both.unionByName(df)
     return both.groupBy("model", "corporate_entity").agg(
         F.count(F.lit(1)).cast("bigint").alias("forecasts"),
         F.countDistinct("material_id").cast("bigint").alias("materials"),

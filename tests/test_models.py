@@ -179,3 +179,35 @@ def test_fits_do_not_depend_on_partitioning(spark):
     many = fitted(w.orderBy(F.rand(5)).repartition(7))
     assert len(one[0]) > 20
     assert one == many
+
+
+def test_bias_by_entity_matches_a_direct_computation(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from demandkit.plans.model_queries import _scored, bias_by_entity
+
+    week = dt.date(2022, 6, 4)
+    cols = "material_id string, corporate_entity string, week_date date, forecast double, forecast_high_95 double, forecast_high_90 double, forecast_low_90 double, forecast_low_95 double"
+    ets = [("m1", "e1", week, 10.0, 14.0, 13.0, 7.0, 6.0), ("m2", "e1", week, 5.0, 6.0, 5.5, 4.5, 4.0), ("m1", "e2", week, 1.0, 3.0, 2.0, 0.0, -1.0)]
+    arima = [("m1", "e1", week, 12.0, 20.0, 18.0, 6.0, 4.0), ("m3", "e1", week, 2.0, 2.5, 2.2, 1.8, 1.5)]
+    # m3 has no actual, so its forecast is not scored.
+    actual = spark.createDataFrame([("m1", "e1", week, 13.5), ("m2", "e1", week, 5.0), ("m1", "e2", week, 2.5)], "material_id string, corporate_entity string, week_date date, actual double")
+    scored = {name: _scored(spark.createDataFrame(rows, cols), actual) for name, rows in (("ets", ets), ("arima", arima))}
+    got = {(r.model, r.corporate_entity): r for r in bias_by_entity(scored).collect()}
+
+    acts = {("m1", "e1"): 13.5, ("m2", "e1"): 5.0, ("m1", "e2"): 2.5}
+    recs = []
+    for name, rows in (("ets", ets), ("arima", arima)):
+        for m, e, _, f, h95, h90, l90, l95 in rows:
+            if (m, e) in acts:
+                a = acts[(m, e)]
+                recs.append((name, e, m, a - f, l90 <= a <= h90, l95 <= a <= h95))
+    want = pd.DataFrame(recs, columns=["model", "entity", "material", "error", "in90", "in95"])
+    assert set(got) == set(zip(want.model, want.entity))
+    for (model, entity), g in want.groupby(["model", "entity"]):
+        r = got[(model, entity)]
+        assert r.forecasts == len(g) and r.materials == g.material.nunique()
+        assert r.mean_error == pytest.approx(g.error.mean()) and r.mean_abs_error == pytest.approx(g.error.abs().mean())
+        assert r.coverage_90 == pytest.approx(g.in90.mean()) and r.coverage_95 == pytest.approx(g.in95.mean())
