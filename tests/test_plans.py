@@ -15,14 +15,24 @@ def test_cutoff_and_columns_reach_the_scan(spark):
 
 
 def test_relational_jobs_stay_in_the_jvm(spark):
-    for job in (queries.normalize_events, queries.smoothed_weekly_units, queries.neighbor_average, queries.top_dimension_values):
+    jobs = (
+        queries.normalize_events,
+        queries.smoothed_weekly_units,
+        queries.neighbor_average,
+        queries.top_dimension_values,
+        queries.series_intermittency,
+        queries.croston_forecast,
+        queries.units_histogram,
+    )
+    for job in jobs:
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_series_windows_are_partitioned(spark):
-    plan = _plan(queries.rolling_stats_12(spark, data_dir("sf0.001")))
-    assert "SinglePartition" not in plan
+    for job in (queries.rolling_stats_12, queries.croston_forecast, queries.series_intermittency):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "SinglePartition" not in plan
 
 
 def test_aggregation_is_partial_before_the_shuffle(spark):
