@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -84,7 +84,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def train_language_model(df: DataFrame, label_col: str = "lang", text_col: str = "text", max_rows: int = 5000) -> LanguageModel:
     """Fit the model on the rows with a label, at most about ``max_rows`` each."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     labelled = df.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")).where("label is not null and text is not null")
     sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
@@ -121,7 +121,7 @@ def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str
 
 def language_of(df: DataFrame, text: Column, model: LanguageModel) -> Column:
     """A struct column of ``language`` and ``score`` for the texts of ``df``."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import connected_components
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 RUN = 5
 BANDS, ROWS = 25, 5
@@ -201,7 +201,7 @@ def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", th
 
     Returns the id and ``class_id``, the smallest id of the group.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     @F.pandas_udf("bands array<long>, codes binary")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import connected_components
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 #: Vectors in a tile, and rows of it compared at once: they bound a task's memory.
 TILE, STRIP = 4096, 512
@@ -122,7 +122,7 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
     threshold), ``component_id`` (the smallest id reachable over links) and
     ``kept``, true for that smallest id.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     every = df.select(F.col(id_col).alias("id"), F.when(_usable(F.col(vector_col)), F.col(vector_col)).alias("vector"))
     distinct = every.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
     total = distinct.count()

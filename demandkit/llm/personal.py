@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 PATTERN_KINDS = ["email", "ip", "card", "phone"]
 MODEL_KINDS = ["local_phone", "identity_number"]
@@ -271,7 +271,7 @@ def find_personal_data(texts: list[str], field: Field) -> list[list[tuple[str, i
 
 def personal_spans(df: DataFrame, text_col: str = "text", out: str = "personal", examples: list[str] = EXAMPLES) -> DataFrame:
     """Add the personal data of every text as an array of kind, start and end."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     field = train_field([parse_example(line) for line in examples])
 
     @F.pandas_udf(SPANS)

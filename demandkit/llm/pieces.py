@@ -8,9 +8,9 @@ before it. An Aho-Corasick automaton reports the pieces ending at each
 position, a table keeps the last piece of every prefix, and the ids are read
 from its end backwards. Compatibility of two pieces is worked out once.
 
-Texts are cut where no piece can reach across: before white space, around line
-breaks, and before punctuation that no piece has after a letter. A worker
-remembers the encodings of the stretches it has seen, up to a fixed number.
+Texts are cut where no piece can reach across: before spaces and around line
+breaks. A worker remembers the encodings of the words it has seen, up to a
+fixed number.
 
 Defined cases: a null text has null ids, an empty text no ids. Characters
 outside the vocabulary become byte pieces. Repeated rows get equal results,
@@ -21,9 +21,8 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -34,12 +33,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 #: What a model's pieces write for a space.
 SPACE = "▁"
-#: Stretches whose ids a worker remembers; it starts anew when they are full.
-REMEMBERED = 800_000
+#: Words whose ids a worker remembers; it starts anew when they are full.
+REMEMBERED = 400_000
 
 
 @dataclass
@@ -50,6 +49,8 @@ class PieceVocabulary:
     scores: dict[str, float]
     byte_ids: dict[int, int]
     unknown: int
+    #: By id: the pieces that can occur, as they grow at their left and right edge.
+    edges: dict[int, tuple[list, list] | None]
 
 
 def read_vocabulary(model_file: str) -> PieceVocabulary:
@@ -68,18 +69,14 @@ def read_vocabulary(model_file: str) -> PieceVocabulary:
         raise ValueError("pieces that span words or lines aren't supported")
     if any(c not in scores for p in scores for c in p):
         raise ValueError("a piece has a character that isn't a piece itself")
-    return PieceVocabulary(pieces, scores, byte_ids, model.unk_id())
-
-
-def _stretches(pieces: Iterable[str]) -> re.Pattern:
-    """The pattern of the stretches that a text can be cut into.
-
-    A word also ends before punctuation that no piece has after a letter.
-    """
-    after_letter = {p[i] for p in pieces for i in range(1, len(p)) if re.match(r"[^\W\d_]", p[i - 1])}
-    marks = re.escape("".join(c for c in string.punctuation if c not in after_letter))
-    word = rf"[^\W\d_]+(?=[{marks}])|" if marks else ""
-    return re.compile(rf" *(?:{word}[^ \n]+)| +|\n")
+    edges: dict[int, tuple[list, list] | None] = {}
+    for i in plain:
+        piece, steps = pieces[i], []
+        # A piece that its own characters don't merge into never occurs.
+        if _merge(list(piece), scores, steps) == [piece]:
+            in_order = all(a[0] >= b[0] for a, b in zip(steps, steps[1:]))
+            edges[i] = (_edge(piece[0], [(s, a) for s, a, _ in steps]), _edge(piece[-1], [(s, b) for s, _, b in steps])) if in_order else None
+    return PieceVocabulary(pieces, scores, byte_ids, model.unk_id(), edges)
 
 
 def _merge(symbols: list[str], scores: dict[str, float], steps: list | None = None) -> list[str]:
@@ -97,11 +94,10 @@ def _merge(symbols: list[str], scores: dict[str, float], steps: list | None = No
             steps.append((score, symbols[0], symbols[-1]))
 
 
-def _edge(piece: str, first: str, steps: list[tuple[float, str]]) -> list[tuple[str, float]]:
-    """The symbols at one edge of a piece as it grows, each with the score of
-    the merge that replaces it."""
-    seen = [first]
-    ends = []
+def _edge(first: str, steps: list[tuple[float, str]]) -> list[tuple[str, float]]:
+    """The symbols at one edge of a piece as it grows from its ``first``
+    character, each with the score of the merge that replaces it."""
+    seen, ends = [first], []
     for score, symbol in steps:
         if symbol != seen[-1]:
             seen.append(symbol)
@@ -109,30 +105,37 @@ def _edge(piece: str, first: str, steps: list[tuple[float, str]]) -> list[tuple[
     return list(zip(seen, [*ends, -math.inf]))
 
 
-class PieceEncoder(dict):
-    """Ids of stretches of text as little-endian bytes, worked out when missing."""
+class _Remembered(dict):
+    """Ids of words as little-endian bytes, worked out when first asked for."""
 
-    def __init__(self, vocabulary: PieceVocabulary):
+    def __init__(self, encode: Callable[[str], list[int]], before: str):
         super().__init__()
-        self.pieces, self.scores = vocabulary.pieces, vocabulary.scores
+        self.work_out, self.before = encode, before
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("i", self.work_out(self.before + word)).tobytes()
+        return ids
+
+
+class PieceEncoder:
+    """Encodes and decodes texts, remembering the words it has seen."""
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.pieces, self.scores, self.edges = vocabulary.pieces, vocabulary.scores, vocabulary.edges
         self.byte_ids, self.unknown = vocabulary.byte_ids, vocabulary.unknown
-        self.stretches = _stretches(self.scores)
         self.characters = frozenset(p for p in self.scores if len(p) == 1)
-        self.compatible: dict[int, bool] = {}
-        self.edges: dict[int, tuple[list, list]] = {}
+        self.lengths = [len(p) for p in self.pieces]
+        self.compatible: list[dict[int, bool]] = [{} for _ in self.pieces]
         self.automaton = ahocorasick.Automaton()
-        for i, piece in enumerate(self.pieces):
-            steps: list[tuple[float, str, str]] = []
-            # A piece that its own characters don't merge into never occurs.
-            if piece in self.scores and _merge(list(piece), self.scores, steps) == [piece]:
-                self.automaton.add_word(piece, (i, len(piece)))
-                if all(a[0] >= b[0] for a, b in zip(steps, steps[1:])):
-                    self.edges[i] = _edge(piece, piece[0], [(s, a) for s, a, _ in steps]), _edge(piece, piece[-1], [(s, b) for s, _, b in steps])
+        for i in self.edges:
+            self.automaton.add_word(self.pieces[i], (i, len(self.pieces[i])))
         self.automaton.make_automaton()
         self.surface = [p.encode() if p in self.scores else b"" for p in self.pieces]
         self.surface[self.unknown] = " ⁇ ".encode()
         for byte, i in self.byte_ids.items():
             self.surface[i] = bytes([byte])
+        self.after_space, self.after_break = _Remembered(self.encode_stretch, " "), _Remembered(self.encode_stretch, "")
+        self.line_break = array("i", self.encode_stretch("\n")).tobytes()
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two pieces side by side are encoded as just these two.
@@ -141,7 +144,7 @@ class PieceEncoder(dict):
         apart unless the symbols that meet at the seam have a better merge
         with each other than with the rest of their own piece.
         """
-        if left not in self.edges or right not in self.edges:
+        if not self.edges[left] or not self.edges[right]:
             pair = [self.pieces[left], self.pieces[right]]
             return _merge(list("".join(pair)), self.scores) == pair
         ends, starts = self.edges[left][1], self.edges[right][0]
@@ -160,28 +163,29 @@ class PieceEncoder(dict):
 
     def _known(self, stretch: str) -> list[int]:
         """Ids of a string whose characters all are pieces."""
-        last, size = [-1] * (len(stretch) + 1), [0] * (len(stretch) + 1)
+        last: list[int | None] = [None] * len(stretch)
         compatible = self.compatible
         for at, (piece, length) in self.automaton.iter(stretch):
-            end = at + 1
-            if last[end] < 0:
-                if end != length:
-                    before = last[end - length]
-                    pair = before << 32 | piece
-                    fits = compatible.get(pair)
+            if last[at] is None:
+                if at >= length:
+                    before = last[at - length]
+                    fits = compatible[piece].get(before)
                     if fits is None:
-                        fits = compatible[pair] = self._stay_apart(before, piece)
+                        fits = compatible[piece][before] = self._stay_apart(before, piece)
                     if not fits:
                         continue
-                last[end], size[end] = piece, length
-        ids, end = [], len(stretch)
-        while end:
-            ids.append(last[end])
-            end -= size[end]
+                last[at] = piece
+        ids, at = [], len(stretch) - 1
+        while at >= 0:
+            piece = last[at]
+            ids.append(piece)
+            at -= self.lengths[piece]
         return ids[::-1]
 
-    def _with_bytes(self, stretch: str) -> list[int]:
-        """Ids of a string with characters that aren't pieces."""
+    def encode_stretch(self, stretch: str) -> list[int]:
+        """Ids of a string, with byte pieces for characters that aren't pieces."""
+        if self.characters.issuperset(stretch):
+            return self._known(stretch)
         ids: list[int] = []
         for is_known, run in groupby(stretch, self.characters.__contains__):
             if is_known:
@@ -190,20 +194,27 @@ class PieceEncoder(dict):
                 ids += [self.byte_ids.get(b, self.unknown) for b in "".join(run).encode("utf-8", "replace")]
         return ids
 
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self._known(stretch) if self.characters.issuperset(stretch) else self._with_bytes(stretch)
-        self[stretch] = out = array("i", ids).tobytes()
-        return out
-
     def encode(self, text: str) -> np.ndarray:
+        """Ids of a text, as the model's own library gives them."""
         if not text:
             return np.empty(0, "<i4")
-        if len(self) > REMEMBERED:
-            self.clear()
-        stretches = self.stretches.findall(" " + text.replace(SPACE, " "))
-        return np.frombuffer(b"".join(map(self.__getitem__, stretches)), "<i4")
+        for words in (self.after_space, self.after_break):
+            if len(words) > REMEMBERED:
+                words.clear()
+        parts = []
+        for i, line in enumerate(text.replace(SPACE, " ").split("\n")):
+            words = line.split(" ")
+            if i:
+                parts += [self.line_break, self.after_break[words.pop(0)]]
+            if "" in words:
+                # Spaces in a row may share a piece, with the next word too.
+                parts += [array("i", self.encode_stretch(s)).tobytes() for s in re.findall(" +[^ ]*", " " + " ".join(words))] if words else []
+            else:
+                parts += map(self.after_space.__getitem__, words)
+        return np.frombuffer(b"".join(parts), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; each invalid byte becomes a replacement mark."""
         text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
@@ -224,7 +235,7 @@ class PieceTokenizer:
     """Column functions that encode and decode with one vocabulary."""
 
     def __init__(self, spark: SparkSession, model_file: str):
-        ship_package(spark)
+        prepare_workers(spark)
         # A vocabulary is some ten thousand short strings, whatever the data.
         shared = spark.sparkContext.broadcast(read_vocabulary(model_file))
 
@@ -240,7 +251,14 @@ class PieceTokenizer:
             for series in ids:
                 yield pd.Series([None if x is None else encoder.decode(x) for x in series], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids array<int>, text string")
+        def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoder = _encoder(shared)
+            for series in texts:
+                ids = [None if t is None else encoder.encode(t) for t in series]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([None if x is None else encoder.decode(x) for x in ids], dtype=object)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text column."""
@@ -249,3 +267,7 @@ class PieceTokenizer:
     def decode(self, ids: Column | str) -> Column:
         """The text of a column of ids."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The ids and the text that they decode to, in one pass by one worker."""
+        return self._round_trip(text)

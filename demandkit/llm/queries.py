@@ -102,8 +102,8 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Digests of every document's token ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tokenizer = pieces.PieceTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode("ids")).select(
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("both")).select("doc_id", "both.ids", F.col("both.text").alias("decoded"))
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         hex_sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.session import ship_package
+from demandkit.llm.workers import prepare_workers
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -94,7 +94,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def secret_spans(df: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
     """Add the secrets of every text as an array of kind, start and end."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     @F.pandas_udf(SPANS)
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
