@@ -38,7 +38,7 @@ from demandkit.llm.workers import prepare_workers
 #: What a model's pieces write for a space.
 SPACE = "▁"
 #: Words whose ids a worker remembers; it starts anew when they are full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 @dataclass
