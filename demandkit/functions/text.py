@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 FIELD_LENGTH = 254
 
 # A plain decimal number: optional minus, digits, optionally a point and digits.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Leading or trailing white space: ASCII spaces and controls, Unicode space
 # separators, and the information separators that Python also treats as space.

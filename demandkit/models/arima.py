@@ -241,7 +241,6 @@ def kalman_filter(w: np.ndarray, n: np.ndarray, a: np.ndarray, c: np.ndarray, mu
     pn, pf, tp, tmp = (np.empty_like(pm) for _ in range(4))
     vs = np.full((rows, t_max), np.nan)
     fs = np.full((rows, t_max), np.nan)
-    steady = False
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
         for t in range(t_max):
             obs = w[:, t] - mu
@@ -255,33 +254,19 @@ def kalman_filter(w: np.ndarray, n: np.ndarray, a: np.ndarray, c: np.ndarray, mu
             xn = av * xf[:, :1]
             xn[:, :-1] += xf[:, 1:]
             x = np.where(valid[:, None], xn, x)
-            if not steady:
-                np.multiply(k[:, :, None], pm[:, None, 0, :], out=tmp)
-                np.subtract(pm, tmp, out=pf)
-                np.multiply(av[:, :, None], pf[:, None, 0, :], out=tp)
-                tp[:, :-1, :] += pf[:, 1:, :]
-                np.multiply(tp[:, :, :1], av[:, None, :], out=pn)
-                pn[:, :, :-1] += tp[:, :, 1:]
-                pn += rr
-                everywhere = bool(valid.all())
-                if not everywhere:
-                    np.copyto(pn, pm, where=~valid[:, None, None])
-                if t > r and everywhere:
-                    change = _max_abs(np.subtract(pn, pm, out=tmp))
-                    np.copyto(tmp, pm)
-                    if change <= 1e-11 * (1.0 + _max_abs(tmp)):
-                        steady = True
-                pm, pn = pn, pm
+            np.multiply(k[:, :, None], pm[:, None, 0, :], out=tmp)
+            np.subtract(pm, tmp, out=pf)
+            np.multiply(av[:, :, None], pf[:, None, 0, :], out=tp)
+            tp[:, :-1, :] += pf[:, 1:, :]
+            np.multiply(tp[:, :, :1], av[:, None, :], out=pn)
+            pn[:, :, :-1] += tp[:, :, 1:]
+            pn += rr
+            if not valid.all():
+                np.copyto(pn, pm, where=~valid[:, None, None])
+            pm, pn = pn, pm
     return FilterResult(vs, fs, x, av, rv[:, 1:])
 
 
-def _max_abs(a: np.ndarray) -> float:
-    """Largest absolute value ignoring NaN, computed in place on a scratch array."""
-    np.abs(a, out=a)
-    top = a.max()
-    return float(np.nanmax(a)) if np.isnan(top) else float(top)
-
-
 def exact_residuals(w, n, a, c, mu) -> np.ndarray:
     """Standardised innovations scaled so their sum of squares is the concentrated -2 log-likelihood's core."""
     res = kalman_filter(w, n, a, c, mu)

@@ -552,27 +552,33 @@ def order_grid_search(weekly: DataFrame, keys: list[str], orders: list, value: s
     All candidates of all series in a batch are solved together. Candidates
     are fitted by conditional Gaussian likelihood on a sample common to all
     candidates with the same differences; a failed fit has status 'failed'
-    and null AIC and does not affect the others.
+    and null AIC and does not affect the others. Series of fewer than
+    ``min_rows`` rows have every candidate failed.
     """
     from demandkit.models.arima import difference, fit_css_many
 
-    packed = _spread(pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows), keys)
+    packed = _spread(pack_series(weekly, keys, value), keys)
     schema = _schema(weekly.select(*keys).schema, "p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, aic double, status string")
     condition = max(o.p + o.m * o.P for o in orders)
 
     def fn(pdf):
         vals = [np.asarray(v, dtype=float) for v in pdf["values"]]
         ws, os_, owner = [], [], []
+        recs = []
+        short = [i for i, v in enumerate(vals) if len(v) < min_rows]
         for i, v in enumerate(vals):
-            for o in orders:
+            for o in orders if len(v) >= min_rows else []:
                 ws.append(difference(v, o.d, o.D, o.m))
                 os_.append(o)
                 owner.append(i)
-        fit = fit_css_many(ws, os_, condition)
-        recs = []
+        fit = fit_css_many(ws, os_, condition) if ws else None
         for j, o in enumerate(os_):
             good = bool(fit["ok"][j]) and np.isfinite(fit["aic"][j]) and np.ptp(ws[j]) > 0
             recs.append({"p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D, "seasonal_q": o.Q, "aic": float(fit["aic"][j]) if good else None, "status": "ok" if good else "failed"})
+        for i in short:
+            for o in orders:
+                owner.append(i)
+                recs.append({"p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.P, "seasonal_d": o.D, "seasonal_q": o.Q, "aic": None, "status": "failed"})
         return pd.concat([_key_frame(pdf, keys, owner), pd.DataFrame(recs)], axis=1)
 
     return _map_chunks(packed, fn, schema)

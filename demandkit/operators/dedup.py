@@ -44,3 +44,22 @@ def repeated_keys(long: DataFrame, keys: list[str] = SERIES_WEEK, value: str = U
         F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
     )
     return per_key.filter(F.col("rows") >= 2).withColumn("conflicting", F.col("distinct_values") > 1)
+
+
+def changed_since(long: DataFrame, moment: str, keys: list[str] = SERIES_WEEK) -> DataFrame:
+    """Keys whose current value differs from the one known at a moment (UTC).
+
+    Both states are read in one aggregation: the latest load of all, and the
+    latest of those before ``moment``. Null equals null; ``change`` is 'added'
+    where the earlier state has no such key, else 'restated'.
+    """
+    load = F.struct(F.col(LOADED_AT), F.col(UNITS))
+    known = F.col(LOADED_AT) < F.lit(moment).cast("timestamp")
+    both = long.groupBy(*keys).agg(F.max(load).alias("_now"), F.max(F.when(known, load)).alias("_then"))
+    same = F.col("_then").isNotNull() & F.col(f"_then.{UNITS}").eqNullSafe(F.col(f"_now.{UNITS}"))
+    return both.where(~same).select(
+        *keys,
+        F.col(f"_then.{UNITS}").alias("units_then"),
+        F.col(f"_now.{UNITS}").alias("units_now"),
+        F.when(F.col("_then").isNull(), "added").otherwise("restated").alias("change"),
+    )

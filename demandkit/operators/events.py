@@ -175,6 +175,23 @@ def replacement_counts(long: DataFrame, events: DataFrame, keys: list[str] = DIM
     )
 
 
+def unit_effects(long: DataFrame, events: DataFrame, by: str, keys: list[str] = DIMENSIONS, value: str = UNITS) -> DataFrame:
+    """Units of event weeks against the same weeks a year earlier, per ``by``.
+
+    Only rows whose series has a baseline and no null key take part; a week
+    under two event names counts for both.
+    """
+    base = prior_year_baselines(long, events, keys, value).filter(F.col("baseline").isNotNull()).dropna(subset=keys)
+    base = base.select(*keys, "week", (F.col("year") + 1).alias("year"), "event_name", "baseline")
+    candidates, _ = _split_candidates(long.select(*keys, WEEK, value), events)
+    sums = candidates.join(base, [*keys, "week", "year"]).groupBy("event_name", F.col("year").alias("event_year"), by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.coalesce(F.col(value), F.lit(0))).cast("decimal(28,4)").alias("actual_units"),
+        F.sum("baseline").alias("expected_units"),
+    )
+    return sums.withColumn("unit_effect", F.round(F.col("actual_units").cast("double") - F.col("expected_units"), 4))
+
+
 def validate_calendar(events: DataFrame) -> DataFrame:
     """Status of every distinct calendar row and whether usable rows overlap.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.columns import DIMENSIONS, UNITS, WEEK, WEEK_COLUMN_PREFIX
@@ -46,23 +46,21 @@ def conversion_audit(wide: DataFrame, keys: list[str] = DIMENSIONS, examples: in
     """Per week column: cells holding text that is not a plain number.
 
     Blank cells are not failures. ``examples`` lists up to that many distinct
-    failing texts, from a bounded frequent-items sketch per column.
+    failing texts. Failing texts are counted once each, then ranked within
+    hash buckets before they meet per column, so no task holds all of them.
     """
     cells = unpivot_weeks(wide, keys)
     trimmed = trim_spaces_tabs(F.col("cell"))
     failing = F.col("cell").isNotNull() & (trimmed != "") & ~is_plain_number(F.col("cell"))
-    flagged = cells.select("source_column", "cell", failing.alias("failing"))
-    agg = flagged.groupBy("source_column").agg(
-        F.count_if("failing").alias("failed"),
-        # Cells that do not fail count as one null item; ask for one more and drop it.
-        F.expr(f"approx_top_k(CASE WHEN failing THEN cell END, {int(examples) + 1})").alias("top"),
-    )
-    items = F.filter(F.transform("top", lambda x: x["item"]), lambda x: x.isNotNull())
-    return agg.select(
-        "source_column",
-        F.col("failed").cast("bigint").alias("failed"),
-        F.coalesce(F.slice(items, 1, int(examples)), F.array().cast("array<string>")).alias("examples"),
+    per_text = cells.select("source_column", F.when(failing, F.col("cell")).alias("text")).groupBy("source_column", "text").agg(F.count("text").alias("n"))
+    bucket = F.pmod(F.xxhash64("text"), F.lit(64))
+    in_bucket = Window.partitionBy("source_column", bucket).orderBy("text")
+    ranked = per_text.withColumn("place", F.row_number().over(in_bucket))
+    per_column = ranked.groupBy("source_column").agg(
+        F.sum("n").cast("bigint").alias("failed"),
+        F.array_sort(F.collect_list(F.when(F.col("place") <= int(examples) + 1, F.col("text")))).alias("texts"),
     )
+    return per_column.select("source_column", "failed", F.slice("texts", 1, int(examples)).alias("examples"))
 
 
 def clean_keys(df: DataFrame, keys: list[str] = DIMENSIONS, field_length: int = 254) -> DataFrame:
@@ -81,3 +79,9 @@ def duplicate_rows(df: DataFrame, report: list[str] = DIMENSIONS) -> DataFrame:
     """Rows occurring more than once, compared on every column; null equals null."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2).select(*report, "copies")
+
+
+def split_rows(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition, and all others; unknown counts as not met."""
+    met = F.coalesce(condition, F.lit(False))
+    return df.filter(met), df.filter(~met)

@@ -291,7 +291,7 @@ def _actuals_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Forecast rows that have an actual, with the error and interval hits."""
-    j = forecasts.join(actuals, MATERIAL_ENTITY + [WEEK])
+    j = join_null_safe(forecasts, actuals, MATERIAL_ENTITY + [WEEK])
     return j.select(
         *MATERIAL_ENTITY,
         WEEK,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
+from demandkit.functions.text import strip_blanks
 from demandkit.functions.transforms import box_cox, log_positive, round_half_even
 from demandkit.functions.weeks import iso_week, iso_year, uk_week, us_week
 from demandkit.operators import codes, decompose, dedup, events, intermittency, profile, promo, reshape, weekly, windows
@@ -143,6 +144,31 @@ def event_replacement_counts(spark: SparkSession, folder: str) -> DataFrame:
     return events.replacement_counts(_long(spark, folder), _calendar(spark, folder))
 
 
+def event_unit_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each event added or cost at each corporate entity."""
+    return events.unit_effects(_long(spark, folder), _calendar(spark, folder), "corporate_entity")
+
+
+def weeks_changed_since_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks of the forecast input that were added or restated after the cutoff."""
+    return dedup.changed_since(weekly.before(_long(spark, folder), FORECAST_CUTOFF), f"{FORECAST_CUTOFF}T00:00:00Z")
+
+
+def customer_product_units(spark: SparkSession, folder: str, customer: str = "SC_2040", product: str = "M_357") -> DataFrame:
+    """Smoothed weekly units of one customer and product, ready to forecast.
+
+    The event-normalized rows are split in two: all other customers' rows, a
+    missing customer included, are written to a table of their own.
+    """
+    rows = events.normalize_events(_long(spark, folder), _calendar(spark, folder))
+    rows = rows.withColumns({"corporate_entity": strip_blanks("corporate_entity"), "material_id": strip_blanks("material_id"), UNITS: F.coalesce(UNITS, F.lit(0.0))})
+    own, others = reshape.split_rows(rows, F.col("corporate_entity") == customer)
+    tables.write_table(others, work_path(spark, "other_customers"))
+    wanted = weekly.before(own.filter(F.col("material_id") == product), FORECAST_CUTOFF)
+    summed = wanted.groupBy(*MATERIAL_ENTITY, WEEK).agg(F.sum(UNITS).alias(UNITS))
+    return windows.neighbor_average(summed, MATERIAL_ENTITY)
+
+
 def event_calendar_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every calendar row; rows that are not usable are quarantined."""
     checked = events.validate_calendar(_calendar(spark, folder))
@@ -261,7 +287,7 @@ def weekly_series_export(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly series written as a header CSV folder and read back."""
     path = export_weekly_csv(spark, folder)
     schema = ", ".join([f"{k} string" for k in DIMENSIONS] + [f"{WEEK} date", f"{UNITS} decimal(28,4)"])
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return tables.read_csv_typed(spark, path, schema)
 
 
 def export_weekly_csv(spark: SparkSession, folder: str) -> str:
@@ -274,8 +300,8 @@ def export_weekly_csv(spark: SparkSession, folder: str) -> str:
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The exported weekly CSV read back with inferred types."""
     path = export_weekly_csv(spark, folder)
-    df = tables.read_csv_inferred(spark, path, date_columns=[WEEK])
-    return df.select(*[F.col(k).cast("string") for k in DIMENSIONS], WEEK, F.col(UNITS).cast("double"))
+    df = tables.read_csv_inferred(spark, path, date_columns=[WEEK], text_columns=DIMENSIONS)
+    return df.select(*DIMENSIONS, WEEK, F.col(UNITS).cast("double"))
 
 
 def promo_flags_by_series_week(spark: SparkSession, folder: str) -> DataFrame:

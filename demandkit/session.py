@@ -56,8 +56,8 @@ def fit_partitions(spark: SparkSession, items: int | None = None, per_partition:
     Adaptive execution coalesces by bytes, and packed series are small, so
     model fitting repartitions explicitly. With the number of series known,
     each partition gets about ``per_partition`` of them, so that the slowest
-    tasks do not hold up the stage, up to eight partitions per core; without
-    it, two per core (or the shuffle partitions, if more).
+    tasks do not hold up the stage, however many partitions that takes;
+    without it, two per core (or the shuffle partitions, if more).
     """
     cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -66,7 +66,7 @@ def fit_partitions(spark: SparkSession, items: int | None = None, per_partition:
     wanted = -(-int(items) // per_partition)
     # Whole waves: a last wave with few tasks would leave most cores idle.
     wanted = -(-wanted // cores) * cores
-    return int(max(1, min(wanted, max(8 * cores, configured))))
+    return max(1, wanted)
 
 
 _SHIPPED: set[str] = set()

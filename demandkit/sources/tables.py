@@ -12,6 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# Written and read alike, so that a CSV folder gives back the rows it was made from.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""',
+    "nullValue": "\\N",
+}
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV folder of ``write_csv`` with a known schema."""
+    return spark.read.options(**CSV_OPTIONS | {"emptyValue": ""}).schema(schema).csv(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -60,11 +78,18 @@ def read_csv_text(
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, date_columns: list[str] | None = None) -> DataFrame:
-    """Read a header CSV with inferred column types and parsed date columns."""
+def read_csv_inferred(spark: SparkSession, path: str, date_columns: list[str] | None = None, text_columns: list[str] | None = None) -> DataFrame:
+    """Read a header CSV with inferred column types and parsed date columns.
+
+    ``text_columns`` stay as written, so that a code such as 0012 keeps its zeros.
+    """
+    reader = spark.read.options(**CSV_OPTIONS | {"emptyValue": ""})
+    if text_columns:
+        inferred = read_csv_inferred(spark, path, date_columns)
+        types = {name: "string" if name in text_columns else kind for name, kind in inferred.dtypes}
+        return reader.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items())).csv(path)
     df = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
+        reader.option("inferSchema", True)
         .option("preferDate", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -85,6 +110,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a header CSV folder, one file per partition; returns the path."""
-    df.write.mode(mode).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write a header CSV folder, one file per partition; returns the path.
+
+    Text survives as it is: edge spaces, line breaks, quotes and backslashes.
+    Empty text is written as two quotes and null as ``\\N``, as databases export it.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").csv(path)
     return path

@@ -9,14 +9,12 @@ after a failure rewrites the same folder, and a restart from the checkpoint
 resumes the state, so no row is counted twice. The current table is, per
 key, the row of the latest batch.
 
-State grows with the number of series weeks; on a cluster, configure the
-RocksDB state store provider for it.
+State grows with the number of series weeks and is kept in RocksDB, on the
+executors' disks instead of in their memory.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,12 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 from demandkit.columns import DIMENSIONS, UNITS, WEEK
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any file system that Spark reads is a single file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
+
+
 def _stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if _is_file(spark, path):
         # A single file: stream its folder, restricted to that file name.
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -51,6 +58,7 @@ def start_weekly_totals(
     files is worked off in batches of bounded size, each one a state-store
     commit, instead of one enormous batch or one commit per file.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     rows = _stream_source(spark, source, max_files_per_trigger)
     totals = rows.groupBy(*keys, WEEK).agg(
         F.sum(F.coalesce(F.col(UNITS), F.lit(0))).alias(UNITS),

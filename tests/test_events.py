@@ -113,3 +113,25 @@ def test_unknown_overlap_mode_is_rejected(spark):
     long, events = _frames(spark)
     with pytest.raises(ValueError):
         normalize_events(long, events, keys=["material_id"], on_overlap="merge")
+
+
+def test_unit_effects_count_the_rows_that_normalization_replaces(spark):
+    from conftest import data_dir
+    from demandkit.plans import queries
+
+    folder = data_dir("sf0.01")
+    effects = queries.event_unit_effect(spark, folder).groupBy("event_name").agg({"rows": "sum"})
+    replaced = {r.event_name: r.rows_replaced for r in queries.event_replacement_counts(spark, folder).collect() if r.rows_replaced}
+    assert {r[0]: r[1] for r in effects.collect()} == replaced
+
+
+def test_one_customer_and_product_equals_its_part_of_all(spark):
+    from conftest import data_dir
+    from demandkit.plans import queries
+
+    folder = data_dir("sf0.01")
+    whole = queries.smoothed_weekly_units(spark, folder)
+    customer, product = whole.groupBy("corporate_entity", "material_id").count().orderBy("count", "corporate_entity", "material_id", ascending=False).first()[:2]
+    want = {r.week_date: (r.units_sold, r.moving_average) for r in whole.where((whole.corporate_entity == customer) & (whole.material_id == product)).collect()}
+    got = {r.week_date: (r.units_sold, r.moving_average) for r in queries.customer_product_units(spark, folder, customer, product).collect()}
+    assert got.keys() == want.keys() and all(abs(a - b) < 1e-6 for k in got for a, b in zip(got[k], want[k]))

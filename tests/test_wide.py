@@ -60,3 +60,35 @@ def test_latin1_csv_extract_round_trips_as_text(spark):
     # An empty field and a missing one both read back as null, as the extract's blank cells are.
     want = sorted((tuple(None if v == "" else v for v in r) for r in rows), key=str)
     assert got == want
+
+
+def test_failing_texts_are_found_among_very_many(spark):
+    from pyspark.sql import functions as F
+
+    from demandkit.operators.reshape import conversion_audit
+
+    # Made-up cells: a hundred thousand different texts that aren't numbers.
+    wide = spark.range(100_000).select(F.lit("P").alias("partner"), F.concat(F.lit("n/a "), "id").alias("wk_2019_01_05"), F.lit("3").alias("wk_2019_01_12"))
+    got = {r.source_column: (r.failed, len(set(r.examples))) for r in conversion_audit(wide, ["partner"]).collect()}
+    assert got == {"wk_2019_01_05": (100_000, 10), "wk_2019_01_12": (0, 0)}
+
+
+def test_number_before_a_line_break_is_no_number(spark):
+    from demandkit.functions.text import parse_plain_decimal
+
+    df = spark.createDataFrame([("12\n",), ("12",), (" 12\t",)], "cell string")
+    assert [None if r[0] is None else float(r[0]) for r in df.select(parse_plain_decimal("cell")).collect()] == [None, 12.0, 12.0]
+
+
+def test_csv_folder_gives_back_its_rows(spark):
+    import tempfile
+
+    from demandkit.sources.tables import read_csv_inferred, read_csv_typed, write_csv
+
+    # Made-up values that plain CSV settings would change.
+    rows = [(" edge ", 1.0), ("two\nlines", 2.0), ('say "hi"', 3.0), ("back\\slash", 4.0), ("", 5.0), (None, 6.0), ("0012", 7.0), ("a,b\t", 8.0), ('\\"', 9.0)]
+    path = write_csv(spark.createDataFrame(rows, "code string, units double").coalesce(1), f"{tempfile.mkdtemp(prefix='demandkit-csv-')}/out")
+    assert sorted(map(tuple, read_csv_typed(spark, path, "code string, units double").collect()), key=lambda r: r[1]) == rows
+    numbers = [("0012", 7.0), ("7", 8.0)]
+    path = write_csv(spark.createDataFrame(numbers, "code string, units double").coalesce(1), f"{tempfile.mkdtemp(prefix='demandkit-csv-')}/out")
+    assert sorted(map(tuple, read_csv_inferred(spark, path, text_columns=["code"]).collect())) == numbers
