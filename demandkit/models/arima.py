@@ -553,12 +553,12 @@ def admissible_low_order(coef: np.ndarray, order: Order) -> np.ndarray:
     return ok
 
 
-def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int) -> dict:
+def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int | np.ndarray) -> dict:
     """Fit problem ``i``'s differenced series ``w_list[i]`` with order ``orders[i]`` by CSS.
 
     All problems run in one batched solve over the union of their
     parameters; unused parameters are held at zero. Every fit conditions on
-    the same ``condition`` leading values and keeps stationary, invertible
+    its ``condition`` leading values (one number, or one per fit) and keeps stationary, invertible
     factors.
     """
     union = _union_order(orders)
@@ -628,7 +628,7 @@ def auto_arima(
     CSS on a common sample and the lowest AICc wins; the search is exhaustive,
     not stepwise.
     """
-    problems_w, problems_o, owner = [], [], []
+    problems_w, problems_o, owner, conditions = [], [], [], []
     chosen = []
     for i, y in enumerate(y_list):
         y = np.asarray(y, dtype=float)
@@ -640,15 +640,18 @@ def auto_arima(
         d_i = choose_d(ds, max_d) if d is None else d
         chosen.append((d_i, dd))
         w = difference(y, d_i, dd, m)
-        for o in candidate_orders(d_i, dd, m, max_p, max_q, max_P, max_Q, max_order, allow_constant):
+        # Lags of a whole season need a few seasons; without them a short
+        # series keeps all but its first few values as its sample.
+        P, Q = (max_P, max_Q) if len(w) >= 3 * m else (0, 0)
+        for o in candidate_orders(d_i, dd, m, max_p, max_q, P, Q, max_order, allow_constant):
             problems_w.append(w)
+            conditions.append(max_p + m * P)
             problems_o.append(o)
             owner.append(i)
     results: list[dict | None] = [None] * len(y_list)
     if not problems_w:
         return results
-    condition = max_p + m * max_P
-    fit = fit_css_many(problems_w, problems_o, condition)
+    fit = fit_css_many(problems_w, problems_o, np.array(conditions))
     owner = np.array(owner)
     crit = np.where(fit["ok"], fit["aicc"], np.inf)
     union = fit["union"]

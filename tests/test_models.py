@@ -211,3 +211,27 @@ def test_bias_by_entity_matches_a_direct_computation(spark):
         assert r.forecasts == len(g) and r.materials == g.material.nunique()
         assert r.mean_error == pytest.approx(g.error.mean()) and r.mean_abs_error == pytest.approx(g.error.abs().mean())
         assert r.coverage_90 == pytest.approx(g.in90.mean()) and r.coverage_95 == pytest.approx(g.in95.mean())
+
+
+def test_short_series_get_an_automatic_model():
+    import numpy as np
+
+    from demandkit.models.arima import auto_arima
+
+    rng = np.random.default_rng(11)
+    fits = auto_arima([100 + rng.normal(size=n) for n in (30, 50, 58)], m=52)
+    assert all(f is not None and f["n_obs"] >= n - 6 for f, n in zip(fits, (30, 50, 58)))
+
+
+def test_likelihood_does_not_depend_on_the_batch():
+    import numpy as np
+
+    from demandkit.models.arima import exact_loglik
+
+    # Two series of very different scale, alone and side by side.
+    rng = np.random.default_rng(12)
+    w = np.vstack([rng.normal(size=150), 1e5 * rng.normal(size=150)])
+    n, a, c, mu = np.array([150, 150]), np.array([[0.95], [0.2]]), np.array([[0.3], [-0.4]]), np.zeros(2)
+    together = exact_loglik(w, n, a, c, mu)[0]
+    alone = [exact_loglik(w[i : i + 1], n[i : i + 1], a[i : i + 1], c[i : i + 1], mu[i : i + 1])[0][0] for i in range(2)]
+    assert np.allclose(together, alone, rtol=0, atol=1e-9)
