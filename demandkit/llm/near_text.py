@@ -12,12 +12,17 @@ times costs ten processes. Points later than every place's earliest are never
 drawn.
 
 Signatures are cut into bands. Texts that agree in a band are compared with
-that band's leaders, which are minima over the band and so take no gathering;
-pairs whose signatures differ too much to reach the threshold are dropped, and
-the rest are decided by the exact overlap of their words. Pairs within a group
-that is known to hang together aren't compared again.
+that band's leaders, which are minima over the band and so take no gathering.
+Where a band holds more texts than leaders, as it does when many texts share a
+passage, it is split by further places of the signature, and the texts meet
+the first text of these parts too. Pairs whose signatures differ too much to
+reach the threshold are dropped, and the rest are decided by the exact overlap
+of their words. Pairs within a group that is known to hang together aren't
+compared again.
 
 A pair at the threshold meets in some band with a probability above 0.9999.
+Where hundreds of other texts share nearly all that the two have in common,
+about one such pair in a hundred is still missed.
 
 Defined cases: words are separated by white space. A text of fewer than five
 words is one run. Null texts and texts without a word are groups of their own.
@@ -41,6 +46,8 @@ from demandkit.llm.workers import prepare_workers
 RUN = 5
 BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
+#: Leaders of a band, and the further places by which a band with more texts is split.
+LEADERS, SPLITS = 3, 40
 #: Bytes of text signed at once, unless one text is longer.
 BLOCK_BYTES = 1 << 19
 #: Six standard deviations of the agreement of two texts at the threshold.
@@ -196,6 +203,18 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
     return both.where(exact("text_a", "text_b") >= threshold).select("a", "b")
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Size and leaders of every band that several texts agree in."""
+    found = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id", "band")).alias("some"), F.count("*").alias("n"))
+    return found.where("low < high")
+
+
+def _met(members: DataFrame, leaders: DataFrame, which: list[str]) -> DataFrame:
+    """Pairs of each text and the named leaders of its bands."""
+    met = members.join(leaders, "band").select("id", F.explode(F.array(*which)).alias("leader")).where("id <> leader")
+    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+
+
 def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """The group of near duplicates that each text belongs to.
 
@@ -216,10 +235,14 @@ def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", th
     repeated = unique.where("copies > 1").select("digest", F.col("id").alias("copy_of"))
     signed_once = with_words.join(repeated, "digest", "left").where("copy_of is null or copy_of = id").select("id", "bands", "codes")
 
-    members = signed_once.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id", "band")).alias("some")).where("low < high")
-    met = members.join(leaders, "band").select("id", F.explode(F.array("low", "high", "some")).alias("leader")).where("id <> leader")
-    pairs = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    members = signed_once.select("id", F.posexplode("bands").alias("at", "band"))
+    leaders = _leaders(members)
+    crowded = members.join(leaders.where(F.col("n") > LEADERS).select("band"), "band", "left_semi").join(signed_once.select("id", "codes"), "id")
+    place = F.pmod((F.col("at") + 1) * ROWS + F.col("k"), F.lit(PLACES)).cast("int")
+    parts = crowded.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    parts = parts.select("id", F.xxhash64("band", "k", F.substring("codes", place + 1, F.lit(1))).alias("band"))
+    # One leader is enough here: parts are many, and most of them share theirs.
+    pairs = _met(members, leaders, ["low", "high", "some"]).union(_met(parts, _leaders(parts), ["low"])).distinct()
 
     @F.pandas_udf("double")
     def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
