@@ -165,8 +165,8 @@ def predict_dynamic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_points_120(spark: SparkSession, folder: str) -> DataFrame:
-    """120-week forecasts of the fixed seasonal model from each series' training part."""
-    f = jobs.long_forecasts(weekly_input(spark, folder), DIMENSIONS, FIXED_SEASONAL, holdout=170, steps=120, min_rows=200)
+    """Forecasts of each series' last 120 weeks by the fixed seasonal model, fitted on the weeks before them."""
+    f = jobs.long_forecasts(weekly_input(spark, folder), DIMENSIONS, FIXED_SEASONAL, holdout=120, steps=120, min_rows=140)
     return _day_to_date(f).select(*DIMENSIONS, "step", WEEK, "forecast")
 
 

@@ -235,3 +235,16 @@ def test_likelihood_does_not_depend_on_the_batch():
     together = exact_loglik(w, n, a, c, mu)[0]
     alone = [exact_loglik(w[i : i + 1], n[i : i + 1], a[i : i + 1], c[i : i + 1], mu[i : i + 1])[0][0] for i in range(2)]
     assert np.allclose(together, alone, rtol=0, atol=1e-9)
+
+
+def test_the_last_120_weeks_are_forecast_from_20_weeks_on(spark, monkeypatch):
+    from demandkit.columns import DIMENSIONS
+    from demandkit.plans import model_queries
+
+    rng = np.random.default_rng(13)
+    w = _weekly(spark, {"long": 50 + rng.normal(size=170), "enough": 50 + rng.normal(size=140), "short": 50 + rng.normal(size=139)})
+    w = w.selectExpr(*[f"series_id as {c}" for c in DIMENSIONS], "week_date", "units_sold")
+    monkeypatch.setattr(model_queries, "weekly_input", lambda spark, folder: w)
+    rows = model_queries.align_forecast_actuals(spark, "").collect()
+    assert len(rows) == 240 and {r.material_id for r in rows} == {"long", "enough"}
+    assert all(np.isfinite(r.forecast) and r.actual is not None for r in rows)
