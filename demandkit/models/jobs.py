@@ -516,13 +516,14 @@ def one_step_backtest(weekly: DataFrame, keys: list[str], order, origins: int, m
     Every (series, origin) pair is its own fitting problem, so the refits of
     one series spread over the batch like different series do. Only values
     before the origin enter its fit. With ``log`` the model is fitted to
-    logarithms (series must be positive) and forecasts are exponentiated.
+    logarithms and forecasts are exponentiated; weeks without a positive value
+    have no logarithm and are left out, the rest of their series stays.
     """
     from demandkit.models.arima import fit_exact, forecast_from_state, integrate
 
-    packed = pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows)
     if log:
-        packed = packed.filter(F.array_min("values") > 0)
+        weekly = weekly.filter(F.col(value) > 0)
+    packed = pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows)
     # One row per series and origin; each row still carries only its own series.
     packed = packed.withColumn("origin", F.explode(F.sequence(F.col("n_rows") - origins, F.col("n_rows") - 1)))
     packed = _spread(packed, keys + ["origin"], EXACT_PER_PARTITION)

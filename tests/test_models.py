@@ -248,3 +248,12 @@ def test_the_last_120_weeks_are_forecast_from_20_weeks_on(spark, monkeypatch):
     rows = model_queries.align_forecast_actuals(spark, "").collect()
     assert len(rows) == 240 and {r.material_id for r in rows} == {"long", "enough"}
     assert all(np.isfinite(r.forecast) and r.actual is not None for r in rows)
+
+
+def test_backtest_leaves_out_only_the_weeks_without_a_logarithm(spark):
+    rng = np.random.default_rng(14)
+    y = np.exp(3 + 0.1 * rng.normal(size=104))
+    y[[5, 60, 103]] = 0, -2, 0
+    order = arima.Order(1, 0, 1, 1, 1, 1, 12)
+    rows = jobs.one_step_backtest(_weekly(spark, {"s": y, "short": y[:102]}), ["series_id"], order, origins=3, min_rows=101).collect()
+    assert {r.series_id for r in rows} == {"s"} and sorted(r.actual for r in rows) == pytest.approx(sorted(y[100:103]))
