@@ -1,8 +1,8 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes (session, documents, folder of tables) and returns the
-documents it keeps, with the columns they came with; the last returns token
-ids. ``run`` writes every stage's result before the next one reads it, so a
+documents it keeps, with the columns they came with; mixing repeats scarce
+ones, and the last stage returns token ids. ``run`` writes every stage's result before the next one reads it, so a
 lost executor never repeats more than one stage.
 
 Every stage takes null and empty texts, repeated rows, empty tables and more
@@ -22,6 +22,10 @@ from demandkit.llm.expressions import free_name
 from demandkit.session import work_path
 
 
+#: Tokens of the mixed corpus as a share of those that come in.
+MIX_BUDGET = 1.0
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a language and correct the language of the others.
 
@@ -52,14 +56,17 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents so that the tokens come close to the target shares.
 
-    No document is drawn twice; the mix is as large as that allows.
+    The mix has ``MIX_BUDGET`` times the tokens of the documents, however
+    scarce some of them are: scarce documents are written once for each copy
+    drawn, under the same id.
     """
     topic = free_name(docs.columns, "topic")
     targets = {topic if column == "topic" else column: shares for column, shares in queries.MIX_TARGETS.items()}
     with_topic = docs.withColumn(topic, queries.text_form(F.col("text")))
     tokens = mixing.estimated_tokens(F.col("text"))
-    rates = mixing.fit_rates(with_topic, targets, tokens)
-    return mixing.draw(with_topic, rates, tokens).where("copies > 0").select(*docs.columns)
+    rates = mixing.fit_rates(with_topic, targets, tokens, MIX_BUDGET)
+    drawn = mixing.draw(with_topic, rates, tokens)
+    return drawn.select(*docs.columns, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias(topic)).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

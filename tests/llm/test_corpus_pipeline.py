@@ -23,3 +23,12 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert stages["token encoding"](spark, docs, "").where("n_tokens = 0").count() == 1
     for stage in stages.values():
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_a_scarce_language_does_not_shrink_the_mix(spark):
+    rows = [(i, "some words " * 20, "de" if i % 100 == 0 else "en", "src0", 220, "x") for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect()
+    count = {r["lang"]: r["count"] for r in mixed}
+    # English and German are to have five and two parts of the tokens.
+    assert abs(sum(count.values()) - 2000) < 100 and abs(count["de"] / sum(count.values()) - 2 / 7) < 0.03
