@@ -553,13 +553,48 @@ def admissible_low_order(coef: np.ndarray, order: Order) -> np.ndarray:
     return ok
 
 
-def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int | np.ndarray) -> dict:
+def seasonal_innovations(coef: np.ndarray, order: Order, w: np.ndarray, n: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Innovations from ``start`` on, and their variances relative to sigma2, both rows x time.
+
+    The factors without a season are applied first, given the values before
+    ``start``. What remains is, for each place in the season, a short
+    ARMA(P, Q) series with P, Q <= 1 from one season to the next. Its exact
+    prediction needs no earlier season, so seasonal orders lose no values.
+    """
+    k = order.p + order.q
+    short = Order(p=order.p, q=order.q, constant=order.constant)
+    a, c, mu = expand(np.concatenate([coef[:, :k], coef[:, k + order.P + order.Q :]], axis=1), short)
+    z = css_residuals(w, n, a, c, mu, np.full(len(w), start))
+    none = np.zeros((len(w), 1))
+    phi = coef[:, k : k + 1] if order.P else none
+    theta = coef[:, k + order.P : k + order.P + 1] if order.Q else none
+    v, f = z.copy(), np.where(np.isnan(z), np.nan, 1.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        var = (1 + 2 * phi * theta + theta**2) / (1 - phi**2)
+        for b in range(start, w.shape[1], order.m):
+            hi = min(b + order.m, w.shape[1])
+            f[:, b:hi] *= var
+            if hi < w.shape[1]:
+                to = min(hi + order.m, w.shape[1])
+                last = slice(b, b + to - hi)
+                v[:, hi:to] -= phi * z[:, last] + theta / var * v[:, last]
+                var = 1 + theta**2 - theta**2 / var
+    return v, f
+
+
+def _log_scale(f: np.ndarray) -> np.ndarray:
+    """Mean logarithm of the relative variances; 0 for a series without any."""
+    return np.nansum(np.log(f), axis=1) / np.maximum(np.sum(~np.isnan(f), axis=1), 1)
+
+
+def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int | np.ndarray, exact_seasons: bool = False) -> dict:
     """Fit problem ``i``'s differenced series ``w_list[i]`` with order ``orders[i]`` by CSS.
 
     All problems run in one batched solve over the union of their
     parameters; unused parameters are held at zero. Every fit conditions on
     its ``condition`` leading values (one number, or one per fit) and keeps stationary, invertible
-    factors.
+    factors. With ``exact_seasons``, ``condition`` is one number that needs to
+    cover the lags without a season only (see ``seasonal_innovations``).
     """
     union = _union_order(orders)
     masks = np.stack([_mask(o, union) for o in orders]) if orders else np.zeros((0, union.n_coef))
@@ -571,6 +606,10 @@ def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int |
     x0 *= masks
 
     def resid(x, rows):
+        if exact_seasons:
+            v, f = seasonal_innovations(x * masks[rows], union, w[rows], n[rows], condition)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                return v / np.sqrt(f) * np.exp(0.5 * _log_scale(f))[:, None]
         a, c, mu = expand(x * masks[rows], union)
         return css_residuals(w[rows], n[rows], a, c, mu, start[rows])
 
@@ -580,7 +619,14 @@ def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int |
     coef, sse = least_squares(resid, x0, valid=valid, max_iter=50, free=masks > 0)
     coef = coef * masks
     a, c, mu = expand(coef, union)
-    e = css_residuals(w, n, a, c, mu, start)
+    scale = 1.0
+    if exact_seasons:
+        v, f = seasonal_innovations(coef, union, w, n, condition)
+        # Forecasts weigh the latest errors as they are, and those of a season ago by their variance.
+        e = np.where(np.arange(w.shape[1]) >= n[:, None] - union.q, v, v / f)
+        scale = np.exp(_log_scale(f))
+    else:
+        e = css_residuals(w, n, a, c, mu, start)
     n_eff = np.sum(~np.isnan(e), axis=1).astype(float)
     k = masks.sum(axis=1) + 1
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -590,7 +636,7 @@ def fit_css_many(w_list: list[np.ndarray], orders: list[Order], condition: int |
         aicc = np.where(n_eff - k - 1 > 0, aic + 2 * k * (k + 1) / (n_eff - k - 1), np.inf)
     bic = -2 * ll + k * np.log(np.maximum(n_eff, 1))
     ok = np.isfinite(ll) & (n_eff > k) & (sse > 0)
-    return {"coef": coef, "union": union, "sigma2": sig, "loglik": ll, "aic": aic, "aicc": aicc, "bic": bic, "n_obs": n_eff, "e": e, "a": a, "c": c, "mu": mu, "ok": ok}
+    return {"coef": coef, "union": union, "sigma2": sig / scale, "loglik": ll, "aic": aic, "aicc": aicc, "bic": bic, "n_obs": n_eff, "e": e, "a": a, "c": c, "mu": mu, "ok": ok}
 
 
 def candidate_orders(d: int, D: int, m: int, max_p: int, max_q: int, max_P: int, max_Q: int, max_order: int, allow_constant: bool) -> list[Order]:
@@ -624,11 +670,15 @@ def auto_arima(
 
     ``D`` is 1 when the seasonal strength of a classical decomposition
     exceeds 0.64 (and two full seasons exist), ``d`` is the number of
-    differences KPSS needs. Every order within the bounds is then fitted by
-    CSS on a common sample and the lowest AICc wins; the search is exhaustive,
-    not stepwise.
+    differences KPSS needs. Every order within the bounds is then fitted on
+    the same values, all but the first ``max_p``, and the lowest AICc wins; the
+    search is exhaustive, not stepwise. Seasonal orders (``max_P``, ``max_Q``
+    of at most 1) are left out only where fewer values have one a season
+    earlier than the order has parameters to estimate.
     """
-    problems_w, problems_o, owner, conditions = [], [], [], []
+    if max(max_P, max_Q) > 1:
+        raise ValueError("at most one seasonal AR and one seasonal MA term")
+    problems_w, problems_o, owner = [], [], []
     chosen = []
     for i, y in enumerate(y_list):
         y = np.asarray(y, dtype=float)
@@ -640,18 +690,16 @@ def auto_arima(
         d_i = choose_d(ds, max_d) if d is None else d
         chosen.append((d_i, dd))
         w = difference(y, d_i, dd, m)
-        # Lags of a whole season need a few seasons; without them a short
-        # series keeps all but its first few values as its sample.
-        P, Q = (max_P, max_Q) if len(w) >= 3 * m else (0, 0)
-        for o in candidate_orders(d_i, dd, m, max_p, max_q, P, Q, max_order, allow_constant):
+        for o in candidate_orders(d_i, dd, m, max_p, max_q, max_P, max_Q, max_order, allow_constant):
+            if o.P + o.Q and len(w) - max_p - m <= o.n_coef + 1:
+                continue
             problems_w.append(w)
-            conditions.append(max_p + m * P)
             problems_o.append(o)
             owner.append(i)
     results: list[dict | None] = [None] * len(y_list)
     if not problems_w:
         return results
-    fit = fit_css_many(problems_w, problems_o, np.array(conditions))
+    fit = fit_css_many(problems_w, problems_o, max_p, exact_seasons=True)
     owner = np.array(owner)
     crit = np.where(fit["ok"], fit["aicc"], np.inf)
     union = fit["union"]

@@ -257,3 +257,31 @@ def test_backtest_leaves_out_only_the_weeks_without_a_logarithm(spark):
     order = arima.Order(1, 0, 1, 1, 1, 1, 12)
     rows = jobs.one_step_backtest(_weekly(spark, {"s": y, "short": y[:102]}), ["series_id"], order, origins=3, min_rows=101).collect()
     assert {r.series_id for r in rows} == {"s"} and sorted(r.actual for r in rows) == pytest.approx(sorted(y[100:103]))
+
+
+def test_seasonal_orders_are_candidates_after_a_seasonal_difference():
+    # 177 values leave 125 after the difference, fewer than three seasons of 52.
+    rng = np.random.default_rng(15)
+    series = []
+    for _ in range(4):
+        e = rng.normal(size=177 + 104)
+        w = e[52:] - 0.8 * e[:-52]
+        y = np.zeros(len(w))
+        for t in range(52, len(w)):
+            y[t] = y[t - 52] + w[t]
+        series.append(100 + y[-177:])
+    fits = arima.auto_arima(series, m=52, max_p=1, max_q=1, max_order=4, d=0, D=1)
+    assert all(f["n_obs"] == 124 for f in fits) and sum(f["order"].P + f["order"].Q > 0 for f in fits) >= 3
+
+
+def test_seasonal_likelihood_is_exact_without_short_lags():
+    rng = np.random.default_rng(16)
+    w = [rng.normal(size=n) for n in (40, 31)]
+    order = arima.Order(P=1, Q=1, m=12)
+    fit = arima.fit_css_many(w, [order] * 2, 0, exact_seasons=True)
+    padded, n = arima._pad(w)
+    loglik, sigma2 = arima.exact_loglik(padded, n, fit["a"], fit["c"], fit["mu"])
+    assert fit["loglik"] == pytest.approx(loglik) and fit["sigma2"] == pytest.approx(sigma2)
+    ahead = arima.forecast_from_state(arima.kalman_filter(padded, n, fit["a"], fit["c"], fit["mu"]), fit["mu"], 6)
+    got = arima.forecast_css(w, [e[:k] for e, k in zip(fit["e"], n)], fit["a"], fit["c"], fit["mu"], 6)
+    assert got == pytest.approx(ahead)
