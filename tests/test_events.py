@@ -116,7 +116,7 @@ def test_unknown_overlap_mode_is_rejected(spark):
 
 
 def test_unit_effects_count_the_rows_that_normalization_replaces(spark):
-    from conftest import data_dir
+    from folders import data_dir
     from demandkit.plans import queries
 
     folder = data_dir("sf0.01")
@@ -126,7 +126,7 @@ def test_unit_effects_count_the_rows_that_normalization_replaces(spark):
 
 
 def test_one_customer_and_product_equals_its_part_of_all(spark):
-    from conftest import data_dir
+    from folders import data_dir
     from demandkit.plans import queries
 
     folder = data_dir("sf0.01")

@@ -159,7 +159,7 @@ def test_pipeline_can_fill_absent_weeks_before_fitting(spark):
 def test_fits_do_not_depend_on_partitioning(spark):
     from pyspark.sql import functions as F
 
-    from conftest import data_dir
+    from folders import data_dir
     from demandkit.columns import DIMENSIONS
     from demandkit.models import jobs
     from demandkit.plans.queries import weekly_input

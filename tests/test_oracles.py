@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from folders import data_dir
 from demandkit.plans import model_queries, queries
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "demandkit", "plans", "sql")

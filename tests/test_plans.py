@@ -1,6 +1,6 @@
 """Plan shapes that matter at scale."""
 
-from conftest import data_dir
+from folders import data_dir
 from demandkit.plans import queries
 
 

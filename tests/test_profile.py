@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from demandkit.operators.profile import approx_distinct_per_group, sample_rows
 from demandkit.plans import queries
 

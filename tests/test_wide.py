@@ -2,7 +2,7 @@
 
 import duckdb
 
-from conftest import data_dir
+from folders import data_dir
 from demandkit.plans import queries
 
 FAILED_PER_COLUMN = """
