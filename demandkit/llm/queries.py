@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import chat, language, mixing, near_text, near_vectors, personal, pieces, quality, secrets, url_rules
+from demandkit.llm import chat, language, mixing, near_text, near_vectors, ngrams, personal, pieces, quality, secrets, url_rules, vector_codes
 from demandkit.llm.expressions import hex_sha256, literal_rows
+from demandkit.operators.joins import broadcast_if_small
+from demandkit.session import shared_dir
 from demandkit.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -160,3 +162,26 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         hex_sha256(_joined_spans(spans, personal.PATTERN_KINDS)).alias("base_sha256"),
         _joined_spans(spans).alias("spans"),
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of its label."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(table, "vec_id", "embedding")
+    coded = table.where(vector_codes.is_codable(F.col("embedding"))).select("vec_id", "label", vector_codes.vector_codes(F.col("embedding"), books).alias("coded"))
+    coded = coded.select("vec_id", "label", F.array_join(F.transform("coded.code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"), "coded.error")
+    shared_dir(spark)
+    coded = coded.checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    components = ",".join(str(c) for book in books for entry in book for c in entry)
+    labelled = coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("own_label")), "left")
+    return labelled.select("vec_id", "code", "error", "label_error", F.sha2(F.lit(components).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = ngrams.train_pair_model(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), ngrams.text_scores(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score")
