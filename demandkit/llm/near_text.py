@@ -11,18 +11,18 @@ the probability of the weighted similarity, and a run repeated a thousand
 times costs ten processes. Points later than every place's earliest are never
 drawn.
 
-Signatures are cut into bands. Texts that agree in a band are compared with
-that band's leaders, which are minima over the band and so take no gathering.
-Where a band holds more texts than leaders, as it does when many texts share a
-passage, it is split by further places of the signature, and the texts meet
-the first text of these parts too. Pairs whose signatures differ too much to
-reach the threshold are dropped, and the rest are decided by the exact overlap
-of their words. Pairs within a group that is known to hang together aren't
-compared again.
+Signatures are cut into bands. Texts that agree in a band are first compared
+with that band's smallest id only, which holds large groups of near copies
+together with a few comparisons a text. Bands whose texts then are in one group
+are done with. The texts of all other bands, such as those that share a long
+passage with many others, meet by an exact rule: two similar texts share one of
+their rarest word runs. A text's runs are put in order of how many texts hold
+them, and only the few first ones are joined. So common passages bring no texts
+together, and no pair is lost however many texts a band holds. Pairs whose
+signatures differ too much to reach the threshold are dropped, and the rest are
+decided by the exact overlap of their words.
 
 A pair at the threshold meets in some band with a probability above 0.9999.
-Where hundreds of other texts share nearly all that the two have in common,
-about one such pair in a hundred is still missed.
 
 Defined cases: words are separated by white space. A text of fewer than five
 words is one run. Null texts and texts without a word are groups of their own.
@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from itertools import count as steps
 
 import numpy as np
 import pandas as pd
@@ -41,62 +41,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import connected_components
+from demandkit.llm.words import GOLDEN, mix, text_blocks, word_hashes
 from demandkit.llm.workers import prepare_workers
+from demandkit.operators.joins import broadcast_if_small
 
 RUN = 5
 BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
-#: Leaders of a band, and the further places by which a band with more texts is split.
-LEADERS, SPLITS = 3, 40
+#: Word runs whose frequency workers know, and in how many texts one is frequent.
+KNOWN_RUNS, FREQUENT = 1 << 20, 4
 #: Bytes of text signed at once, unless one text is longer.
 BLOCK_BYTES = 1 << 19
 #: Six standard deviations of the agreement of two texts at the threshold.
 SLACK = 6 * (0.8 * 0.2 / PLACES) ** 0.5
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0x5851F42D4C957F2D
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
-_powers = np.ones((2, 1), np.uint64)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _base_powers(n: int) -> np.ndarray:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    global _powers
-    if _powers.shape[1] < n:
-        factors = np.empty((2, n), np.uint64)
-        factors[:, 0] = 1
-        factors[0, 1:], factors[1, 1:] = _BASE, pow(_BASE, -1, 1 << 64)
-        _powers = np.cumprod(factors, axis=1, dtype=np.uint64)
-    return _powers
-
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word runs of texts, and how many each text has."""
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    gap = _SEPARATOR[data]
-    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
-    ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-    power, inverse = _base_powers(len(data))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
-    words = _mix((sums[ends] - sums[starts]) * inverse[starts])
-    begins = np.cumsum([1] + [len(t) + 1 for t in texts])
-    first = np.searchsorted(starts, begins)
-    n_words = np.diff(first)
-    end_of_text = np.repeat(first[1:], n_words)
+    words, n_words = word_hashes(texts)
+    last = np.cumsum(n_words)
+    end_of_text = np.repeat(last, n_words)
     at = np.arange(len(words))
     runs = words.copy()
     padded = np.concatenate([words, np.zeros(RUN, np.uint64)])
     for k in range(1, RUN):
-        runs = runs * _GOLDEN + np.where(at + k < end_of_text, padded[k : k + len(words)], np.uint64(0))
-    whole = (at + RUN <= end_of_text) | (at == np.repeat(first[:-1], n_words))
-    return _mix(runs[whole]), np.where(n_words > 0, np.maximum(n_words - RUN + 1, 1), 0)
+        runs = runs * GOLDEN + np.where(at + k < end_of_text, padded[k : k + len(words)], np.uint64(0))
+    whole = (at + RUN <= end_of_text) | (at == np.repeat(last - n_words, n_words))
+    return mix(runs[whole]), np.where(n_words > 0, np.maximum(n_words - RUN + 1, 1), 0)
 
 
 def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +75,7 @@ def signatures(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     runs, sizes = _runs(texts)
     owner = np.repeat(np.arange(len(texts)), sizes)
     # One element per distinct run of a text, with its number of occurrences.
-    _, at, counts = np.unique(_mix(runs + owner.astype(np.uint64) * _GOLDEN), return_index=True, return_counts=True)
+    _, at, counts = np.unique(mix(runs + owner.astype(np.uint64) * GOLDEN), return_index=True, return_counts=True)
     runs, owner = runs[at], owner[at]
     earliest = np.full((len(texts), PLACES), np.inf)
     until = PLACES / np.maximum(sizes, 1) * (np.log(PLACES) + 5)
@@ -129,11 +100,11 @@ def _add_points(earliest: np.ndarray, runs: np.ndarray, owner: np.ndarray, count
     forward once all its places are taken.
     """
     flat = earliest.reshape(-1)
-    state, time = _mix(runs + _ring_seed(low)), np.zeros(len(runs))
-    for step in count():
+    state, time = mix(runs + _ring_seed(low)), np.zeros(len(runs))
+    for step in steps():
         # A few points at a time; more once only short texts are left.
         n = 1 + step // 4
-        drawn = _mix(state[:, None] + _GOLDEN * np.arange(1, n + 1, dtype=np.uint64))
+        drawn = mix(state[:, None] + GOLDEN * np.arange(1, n + 1, dtype=np.uint64))
         times = np.log(((drawn >> np.uint64(24)).astype(np.float64) + 0.5) * 2.0**-40) * (-1 / width)
         times[:, 0] += time
         np.cumsum(times, axis=1, out=times)
@@ -143,13 +114,13 @@ def _add_points(earliest: np.ndarray, runs: np.ndarray, owner: np.ndarray, count
         rows = np.repeat(np.arange(len(owner)), early.sum(axis=1)) if n > 1 else np.flatnonzero(early)
         place += owner[rows] * PLACES
         if low:
-            height = low + ((_mix(point) >> np.uint64(11)).astype(np.float64) * (width * 2.0**-53)).astype(np.int64)
+            height = low + ((mix(point) >> np.uint64(11)).astype(np.float64) * (width * 2.0**-53)).astype(np.int64)
             place, at = place[height < counts[rows]], at[height < counts[rows]]
         np.minimum.at(flat, place, at)
         more = early[:, -1]
         if not more.any():
             return
-        state, time, owner, counts = state[more] + np.uint64(n * int(_GOLDEN) % (1 << 64)), times[more, -1], owner[more], counts[more]
+        state, time, owner, counts = state[more] + np.uint64(n * int(GOLDEN) % (1 << 64)), times[more, -1], owner[more], counts[more]
         if step % 4 == 3:
             np.minimum(until, earliest.max(axis=1), out=until)
 
@@ -169,10 +140,10 @@ def _sign(series: pd.Series) -> pd.DataFrame:
         size += len(block[-1])
         if size >= BLOCK_BYTES or i == len(series) - 1:
             earliest, sizes = signatures(block)
-            bits = _mix(earliest.view(np.uint64))
+            bits = mix(earliest.view(np.uint64))
             joined = np.zeros((len(block), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
-                joined = _mix(joined * _GOLDEN + bits[:, row::ROWS])
+                joined = mix(joined * GOLDEN + bits[:, row::ROWS])
             byte = (bits >> np.uint64(56)).astype(np.uint8)
             bands += [b if n else None for b, n in zip(joined.view(np.int64), sizes)]
             codes += [c.tobytes() if n else None for c, n in zip(byte, sizes)]
@@ -192,27 +163,90 @@ def similarity(a: str, b: str) -> float:
     return shared / (runs_a.total() + runs_b.total() - shared)
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
+def numbered_runs(text: bytes) -> np.ndarray:
+    """A text's word runs as a set: each repetition is an element of its own."""
+    runs, counts = np.unique(_runs([text])[0], return_counts=True)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    runs = np.repeat(runs, counts)
+    return np.where(nth > 0, mix(runs + nth.astype(np.uint64) * GOLDEN), runs)
+
+
+def rarest_runs(runs: np.ndarray, known: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """The runs of which a similar text shares one, rarest first.
+
+    The second result is how many of them a similar text that is no shorter
+    has one of; of shorter ones it may be any.
+    """
+    at = np.minimum(np.searchsorted(known, runs), max(len(known) - 1, 0))
+    often = np.where(known[at] == runs, counts[at], 0) if len(known) else np.zeros(len(runs), np.int64)
+    least = np.ceil(threshold * len(runs) - 1e-6)
+    least_longer = np.ceil(2 * threshold / (1 + threshold) * len(runs) - 1e-6)
+    return runs[np.lexsort((runs, often))][: int(len(runs) - least + 1)], int(len(runs) - least_longer + 1)
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each id, with the other columns of ``ids``."""
+    return texts.join(broadcast_if_small(ids), "id").dropDuplicates(["id"]).checkpoint()
+
+
+def _similar_pairs(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts reach the threshold."""
+
+    @F.pandas_udf("double")
+    def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, PLACES) for side in (left, right))
+        return pd.Series((a == b).mean(axis=1))
 
     @F.pandas_udf("double")
     def exact(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([similarity(a, b) for a, b in zip(left, right)], dtype=float)
 
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.where(exact("text_a", "text_b") >= threshold).select("a", "b")
+    def both(column: str, found: DataFrame, given: DataFrame) -> DataFrame:
+        for side in "ab":
+            found = found.join(given.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return found
 
+    likely = both("codes", pairs, signed).where(agreement("codes_a", "codes_b") >= threshold - SLACK).select("a", "b").checkpoint()
+    involved = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return both("text", likely, _texts_of(involved, texts)).where(exact("text_a", "text_b") >= threshold).select("a", "b")
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """Size and leaders of every band that several texts agree in."""
-    found = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id", "band")).alias("some"), F.count("*").alias("n"))
-    return found.where("low < high")
 
+def _pairs_by_rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different groups that may be similar; none is missing.
 
-def _met(members: DataFrame, leaders: DataFrame, which: list[str]) -> DataFrame:
-    """Pairs of each text and the named leaders of its bands."""
-    met = members.join(leaders, "band").select("id", F.explode(F.array(*which)).alias("leader")).where("id <> leader")
-    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    ``texts`` has ``id``, ``text`` and ``group``. Groups that share a rare run
+    are found first, so the texts of one large group never meet each other.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in text_blocks((b["text"] for b in batches), BLOCK_BYTES):
+            runs, n = np.unique(np.concatenate([numbered_runs(t) for t in block]), return_counts=True)
+            yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
+
+    frequent = texts.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT).checkpoint()
+    # The most frequent runs, as many powers of two of the count as fit.
+    lowest, room = FREQUENT, KNOWN_RUNS
+    for level, n in frequent.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= n
+        if room < 0:
+            lowest = 2 ** (level + 1)
+            break
+    common = frequent.where(F.col("n") >= lowest).toPandas().sort_values("run", key=lambda s: s.to_numpy().view(np.uint64))
+    known = texts.sparkSession.sparkContext.broadcast((common["run"].to_numpy().view(np.uint64), common["n"].to_numpy()))
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own, group, text in zip(batch["id"], batch["group"], batch["text"]):
+                runs = numbered_runs(text.encode("utf-8", "replace"))
+                first, n = rarest_runs(runs, *known.value, threshold)
+                yield pd.DataFrame({"run": first.view(np.int64), "id": own, "group": group, "size": len(runs), "short": np.arange(len(first)) < n})
+
+    held = texts.mapInPandas(rare, "run long, id long, group long, size long, short boolean").checkpoint()
+    shorter = held.where("short").select("run", F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("size").alias("size_a"))
+    longer = held.select("run", F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("size").alias("size_b"))
+    meet = shorter.select("run", "group_a").distinct().join(longer.select("run", "group_b").distinct(), "run").where("group_a <> group_b")
+    pairs = meet.join(shorter, ["run", "group_a"]).join(longer, ["run", "group_b"]).where((F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= threshold * F.col("size_b")))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -231,44 +265,26 @@ def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", th
     signed = texts.select("id", F.unhex(F.md5("text")).alias("digest"), sign("text").alias("s")).select("id", "digest", "s.bands", "s.codes").checkpoint()
     with_words = signed.where("bands is not null")
     # Equal texts first: only the smallest id of each goes on.
-    unique = with_words.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    repeated = unique.where("copies > 1").select("digest", F.col("id").alias("copy_of"))
-    signed_once = with_words.join(repeated, "digest", "left").where("copy_of is null or copy_of = id").select("id", "bands", "codes")
-
-    members = signed_once.select("id", F.posexplode("bands").alias("at", "band"))
-    leaders = _leaders(members)
-    crowded = members.join(leaders.where(F.col("n") > LEADERS).select("band"), "band", "left_semi").join(signed_once.select("id", "codes"), "id")
-    place = F.pmod((F.col("at") + 1) * ROWS + F.col("k"), F.lit(PLACES)).cast("int")
-    parts = crowded.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
-    parts = parts.select("id", F.xxhash64("band", "k", F.substring("codes", place + 1, F.lit(1))).alias("band"))
-    # One leader is enough here: parts are many, and most of them share theirs.
-    pairs = _met(members, leaders, ["low", "high", "some"]).union(_met(parts, _leaders(parts), ["low"])).distinct()
-
-    @F.pandas_udf("double")
-    def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, PLACES) for side in (left, right))
-        return pd.Series((a == b).mean(axis=1))
-
-    codes_a, codes_b = (signed_once.select(F.col("id").alias(side), F.col("codes").alias(f"codes_{side}")) for side in "ab")
-    likely = pairs.join(codes_a, "a").join(codes_b, "b").select("a", "b", agreement("codes_a", "codes_b").alias("agreed")).where(F.col("agreed") >= threshold - SLACK).checkpoint()
-
-    involved = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    involved_texts = texts.join(involved, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    # Each text's most similar partner first; most groups hang together by these.
-    best = likely.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other")))).alias("p"), "agreed")
-    best = best.groupBy("p.id").agg(F.max_by("p.other", F.struct("agreed", -F.col("p.other"))).alias("other"))
-    best = best.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    links = _similar_pairs(best, involved_texts, threshold).checkpoint()
-    groups = connected_components(links)
-    # Then every other likely pair that these groups leave apart.
-    side_a, side_b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
-    apart = likely.join(side_a, "a", "left").join(side_b, "b", "left").where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    more = _similar_pairs(apart.join(best, ["a", "b"], "left_anti"), involved_texts, threshold)
+    unique = with_words.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    once = with_words.join(unique.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "codes")
+
+    members = once.select("id", F.explode("bands").alias("band"))
+    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("band", "leader")
+    met = members.join(leaders, "band").checkpoint()
+    # Each text's smallest leaders hold most groups together.
+    pairs = met.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
+    links = _similar_pairs(pairs, once, texts, threshold).checkpoint()
+    groups = connected_components(links).select(F.col("node").alias("id"), "component").checkpoint()
+
+    grouped = met.join(groups, "id", "left").select("id", "band", F.coalesce("component", "id").alias("group"))
+    open_bands = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    apart = grouped.join(open_bands, "band", "left_semi").select("id", "group").distinct()
+    apart = _texts_of(apart.checkpoint(), texts)
+    more = _similar_pairs(_pairs_by_rare_runs(apart, threshold), once, apart.select("id", "text"), threshold)
     groups = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
 
-    return (
-        signed.join(repeated, "digest", "left")
-        .withColumn("first_id", F.coalesce("copy_of", "id"))
-        .join(groups, "first_id", "left")
-        .select(F.col("id").alias(id_col), F.coalesce("component", "first_id").alias("class_id"))
-    )
+    # One text may have any number of copies: they meet their first by broadcast, or in split partitions.
+    repeated = broadcast_if_small(unique.where("copies > 1").select("digest", F.col("id").alias("copy_of")))
+    firsts = with_words.join(repeated, "digest", "left").select("id", F.coalesce("copy_of", "id").alias("first_id"))
+    firsts = firsts.unionByName(signed.where("bands is null").select("id", F.col("id").alias("first_id")))
+    return firsts.join(groups, "first_id", "left").select(F.col("id").alias(id_col), F.coalesce("component", "first_id").alias("class_id"))

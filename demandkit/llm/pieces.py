@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -113,6 +113,8 @@ class _Remembered(dict):
         self.work_out, self.before = encode, before
 
     def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
         self[word] = ids = array("i", self.work_out(self.before + word)).tobytes()
         return ids
 
@@ -198,9 +200,6 @@ class PieceEncoder:
         """Ids of a text, as the model's own library gives them."""
         if not text:
             return np.empty(0, "<i4")
-        for words in (self.after_space, self.after_break):
-            if len(words) > REMEMBERED:
-                words.clear()
         parts = []
         for i, line in enumerate(text.replace(SPACE, " ").split("\n")):
             words = line.split(" ")
@@ -213,6 +212,14 @@ class PieceEncoder:
                 parts += map(self.after_space.__getitem__, words)
         return np.frombuffer(b"".join(parts), "<i4")
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray | None]:
+        """Ids of several texts; one that repeats the text before it is encoded once."""
+        last, ids = None, None
+        for text in texts:
+            if text != last:
+                last, ids = text, None if text is None else self.encode(text)
+            yield ids
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; each invalid byte becomes a replacement mark."""
         text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -243,7 +250,7 @@ class PieceTokenizer:
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(shared)
             for series in texts:
-                yield pd.Series([None if t is None else encoder.encode(t) for t in series], dtype=object)
+                yield pd.Series(list(encoder.encode_all(series)), dtype=object)
 
         @F.pandas_udf("string")
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -255,7 +262,7 @@ class PieceTokenizer:
         def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             encoder = _encoder(shared)
             for series in texts:
-                ids = [None if t is None else encoder.encode(t) for t in series]
+                ids = list(encoder.encode_all(series))
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series([None if x is None else encoder.decode(x) for x in ids], dtype=object)})
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip
