@@ -12,9 +12,11 @@ times costs ten processes. Points later than every place's earliest are never
 drawn.
 
 Signatures are cut into bands. Texts that agree in a band are first compared
-with that band's smallest id only, which holds large groups of near copies
-together with a few comparisons a text. Bands whose texts then are in one group
-are done with. The texts of all other bands, such as those that share a long
+with one leader. A band's leader is the text that meets most others in all its
+bands, which in a group of near copies is the one that was changed least; a text
+takes the leader that shares most bands with it. So groups grow together in a
+few rounds with one comparison a text each time. Bands whose texts then are in one group are done
+with. The texts of all other bands, such as those that share a long
 passage with many others, meet by an exact rule: two similar texts share one of
 their rarest word runs. A text's runs are put in order of how many texts hold
 them, and only the few first ones are joined. So common passages bring no texts
@@ -22,7 +24,7 @@ together, and no pair is lost however many texts a band holds. Pairs whose
 signatures differ too much to reach the threshold are dropped, and the rest are
 decided by the exact overlap of their words.
 
-A pair at the threshold meets in some band with a probability above 0.9999.
+A pair at the threshold is found with a probability of about 0.9998.
 
 Defined cases: words are separated by white space. A text of fewer than five
 words is one run. Null texts and texts without a word are groups of their own.
@@ -50,10 +52,12 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Word runs whose frequency workers know, and in how many texts one is frequent.
 KNOWN_RUNS, FREQUENT = 1 << 20, 4
+#: Rounds of comparisons with leaders, at most; those left apart are joined exactly.
+ROUNDS = 4
 #: Bytes of text signed at once, unless one text is longer.
 BLOCK_BYTES = 1 << 19
-#: Six standard deviations of the agreement of two texts at the threshold.
-SLACK = 6 * (0.8 * 0.2 / PLACES) ** 0.5
+#: Four standard deviations of the agreement of two texts at the threshold.
+SLACK = 4 * (0.8 * 0.2 / PLACES) ** 0.5
 
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +203,10 @@ def _similar_pairs(pairs: DataFrame, signed: DataFrame, texts: DataFrame, thresh
 
     @F.pandas_udf("double")
     def exact(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a, b) for a, b in zip(left, right)], dtype=float)
+        # Most texts of a batch are in several of its pairs.
+        runs = {text: numbered_runs(text.encode("utf-8", "replace")) for text in {*left, *right}}
+        shared = np.array([len(np.intersect1d(runs[a], runs[b], assume_unique=True)) for a, b in zip(left, right)], float)
+        return pd.Series(shared / (left.map(runs).map(len) + right.map(runs).map(len) - shared).to_numpy(float))
 
     def both(column: str, found: DataFrame, given: DataFrame) -> DataFrame:
         for side in "ab":
@@ -249,6 +256,19 @@ def _pairs_by_rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _open_bands(grouped: DataFrame) -> DataFrame:
+    """Bands with texts of several groups, and the leader of each."""
+    leader = F.max_by(F.struct("id", "group"), F.struct("n_met", -F.col("id"))).alias("leader")
+    return grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), leader).where("low < high").select("band", "leader")
+
+
+def _leader_pairs(grouped: DataFrame) -> DataFrame:
+    """Each text with a leader of another group that shares most bands with it."""
+    shared = grouped.join(_open_bands(grouped), "band").where("group <> leader.group").groupBy("id", F.col("leader.id").alias("leader")).count()
+    best = shared.groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
+    return best.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
 def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """The group of near duplicates that each text belongs to.
 
@@ -269,19 +289,22 @@ def near_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", th
     once = with_words.join(unique.select("id"), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "codes")
 
     members = once.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("band", "leader")
-    met = members.join(leaders, "band").checkpoint()
-    # Each text's smallest leaders hold most groups together.
-    pairs = met.where("leader < id").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
-    links = _similar_pairs(pairs, once, texts, threshold).checkpoint()
-    groups = connected_components(links).select(F.col("node").alias("id"), "component").checkpoint()
-
-    grouped = met.join(groups, "id", "left").select("id", "band", F.coalesce("component", "id").alias("group"))
-    open_bands = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    apart = grouped.join(open_bands, "band", "left_semi").select("id", "group").distinct()
+    met = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
+    met = met.join(met.groupBy("id").agg(F.sum("n").alias("n_met")), "id").select("id", "band", "n_met").checkpoint()
+    grouped, links = met.withColumn("group", F.col("id")), None
+    for _ in range(ROUNDS):
+        found = _similar_pairs(_leader_pairs(grouped), once, texts, threshold).checkpoint()
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = connected_components(links).select(F.col("node").alias("id"), "component")
+        grouped = met.join(groups, "id", "left").select("id", "band", "n_met", F.coalesce("component", "id").alias("group")).checkpoint()
+
+    apart = grouped.join(_open_bands(grouped).select("band"), "band", "left_semi").select("id", "group").distinct()
     apart = _texts_of(apart.checkpoint(), texts)
     more = _similar_pairs(_pairs_by_rare_runs(apart, threshold), once, apart.select("id", "text"), threshold)
-    groups = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
+    links = more if links is None else links.union(more)
+    groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
     # One text may have any number of copies: they meet their first by broadcast, or in split partitions.
     repeated = broadcast_if_small(unique.where("copies > 1").select("digest", F.col("id").alias("copy_of")))
