@@ -195,7 +195,7 @@ def train_pair_model(docs: DataFrame, text_col: str = "text") -> PairModel:
     return PairModel(
         folder, bits, frequent, total["n_tokens"], total["n_words"], total["n_pairs"],
         discounts(*[total[f"pairs_{k}"] for k in range(1, 5)]), of_words, float(np.dot(of_words, in_groups)),
-    )
+    )
 
 
 @lru_cache(maxsize=1024)
