@@ -785,36 +785,3 @@ def observed_information_se(w_list: list[np.ndarray], coef: np.ndarray, sigma2:
 
 
 # Regression with ARMA errors --------------------------------------------------
-
-
-def fit_regression_arma(y_list: list[np.ndarray], x_list: list[np.ndarray], p: int = 1, q: int = 1) -> dict:
-    """``y = X beta + eta`` with ARMA(p, q) errors, all coefficients by CSS jointly."""
-    order = Order(p, 0, q)
-    y, n = _pad(y_list)
-    kx = x_list[0].shape[1] if x_list else 0
-    x = np.zeros((len(y_list), y.shape[1], kx))
-    for i, xi in enumerate(x_list):
-        x[i, : len(xi)] = xi
-    start = np.full(len(y_list), p)
-    k_arma = p + q
-
-    def resid(par, rows):
-        beta = par[:, k_arma:]
-        eta = y[rows] - np.einsum("rtk,rk->rt", x[rows], beta)
-        a, c, mu = expand(par[:, :k_arma], order)
-        return css_residuals(eta, n[rows], a, c, mu, start[rows])
-
-    x0 = np.zeros((len(y_list), k_arma + kx))
-    x0[:, :k_arma] = 0.1
-    for i in range(len(y_list)):
-        b, *_ = np.linalg.lstsq(x[i, : n[i]], y[i, : n[i]], rcond=None)
-        x0[i, k_arma:] = b
-    par, sse = least_squares(resid, x0, valid=lambda v, rows: admissible_low_order(v[:, :k_arma], order), max_iter=60)
-    e = resid(par, np.arange(len(y_list)))
-    n_eff = np.sum(~np.isnan(e), axis=1).astype(float)
-    k = par.shape[1] + 1
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sig = sse / n_eff
-        ll = -0.5 * n_eff * (np.log(2 * np.pi * sig) + 1.0)
-    aic = -2 * ll + 2 * k
-    return {"coef": par, "sigma2": sig, "loglik": ll, "aic": aic, "n_obs": n_eff, "ok": np.isfinite(ll) & (n_eff > k)}

@@ -510,43 +510,6 @@ def long_forecasts(weekly: DataFrame, keys: list[str], order, holdout: int, step
     return _map_chunks(packed, fn, schema, EXACT_CHUNK)
 
 
-def one_step_backtest(weekly: DataFrame, keys: list[str], order, origins: int, min_rows: int, value: str = UNITS, log: bool = True) -> DataFrame:
-    """Expanding-window backtest: refit on all rows before each of the last ``origins`` rows.
-
-    Every (series, origin) pair is its own fitting problem, so the refits of
-    one series spread over the batch like different series do. Only values
-    before the origin enter its fit. With ``log`` the model is fitted to
-    logarithms and forecasts are exponentiated; weeks without a positive value
-    have no logarithm and are left out, the rest of their series stays.
-    """
-    from demandkit.models.arima import fit_exact, forecast_from_state, integrate
-
-    if log:
-        weekly = weekly.filter(F.col(value) > 0)
-    packed = pack_series(weekly, keys, value).filter(F.col("n_rows") >= min_rows)
-    # One row per series and origin; each row still carries only its own series.
-    packed = packed.withColumn("origin", F.explode(F.sequence(F.col("n_rows") - origins, F.col("n_rows") - 1)))
-    packed = _spread(packed, keys + ["origin"], EXACT_PER_PARTITION)
-    schema = _schema(weekly.select(*keys).schema, "day int, actual double, forecast double, squared_error double")
-
-    def fn(pdf):
-        vals = [np.asarray(v, dtype=float) for v in pdf["values"]]
-        hist = [v[: int(o)] for v, o in zip(vals, pdf["origin"])]
-        series = [np.log(h) if log else h for h in hist]
-        fit = fit_exact(series, order)
-        wf = forecast_from_state(fit["filter"], fit["mu"], 1)
-        yf = integrate(wf, series, order)[:, 0]
-        if log:
-            yf = np.exp(yf)
-        recs = []
-        for j, (v, o) in enumerate(zip(vals, pdf["origin"])):
-            actual = float(v[int(o)])
-            recs.append({"day": int(pdf["days"][j][int(o)]), "actual": actual, "forecast": float(yf[j]), "squared_error": float((actual - yf[j]) ** 2)})
-        return pd.concat([_key_frame(pdf, keys, list(range(len(pdf)))), pd.DataFrame(recs)], axis=1)
-
-    return _map_chunks(packed, fn, schema, EXACT_CHUNK)
-
-
 def order_grid_search(weekly: DataFrame, keys: list[str], orders: list, value: str = UNITS, min_rows: int = MIN_ROWS) -> DataFrame:
     """Fit every candidate order to every series and report each candidate's AIC.
 
@@ -583,45 +546,3 @@ def order_grid_search(weekly: DataFrame, keys: list[str], orders: list, value: s
         return pd.concat([_key_frame(pdf, keys, owner), pd.DataFrame(recs)], axis=1)
 
     return _map_chunks(packed, fn, schema)
-
-
-def regression_with_arma_errors(weekly: DataFrame, keys: list[str], covariates: list[str], value: str = UNITS, p: int = 1, q: int = 1, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Per series: units on an intercept and covariates, with ARMA(p, q) errors."""
-    from demandkit.models.arima import fit_regression_arma
-
-    cols = [F.col(c).cast("double").alias(c) for c in covariates]
-    pts = F.sort_array(F.collect_list(F.struct(F.col(WEEK).alias("_d"), F.col(value).cast("double").alias("_v"), *cols)))
-    packed = weekly.groupBy(*keys).agg(pts.alias("_p")).select(*keys, F.col("_p._v").alias("values"), *[F.col(f"_p.{c}").alias(c) for c in covariates], F.size("_p").alias("n_rows"))
-    packed = _spread(packed.filter(F.col("n_rows") >= min_rows), keys)
-    coef_names = [f"ar.L{i + 1}" for i in range(p)] + [f"ma.L{i + 1}" for i in range(q)] + ["intercept"] + covariates
-    schema = _schema(weekly.select(*keys).schema, "coefficients map<string,double>, sigma2 double, loglik double, aic double, n_obs int, promo_weeks int, status string")
-
-    def fn(pdf):
-        ys = [np.asarray(v, dtype=float) for v in pdf["values"]]
-        xs = [np.column_stack([np.ones(len(ys[i]))] + [np.nan_to_num(np.asarray(pdf[c][i], dtype=float)) for c in covariates]) for i in range(len(pdf))]
-        active = [int(np.sum(x[:, 1] != 0)) for x in xs]
-        fit_idx = [i for i in range(len(pdf)) if np.ptp(ys[i]) > 0 and 0 < active[i] < len(ys[i])]
-        recs = [{"promo_weeks": active[i], "status": "skipped"} for i in range(len(pdf))]
-        if fit_idx:
-            fit = fit_regression_arma([ys[i] for i in fit_idx], [xs[i] for i in fit_idx], p, q)
-            for j, i in enumerate(fit_idx):
-                if not fit["ok"][j]:
-                    recs[i]["status"] = "failed"
-                    continue
-                recs[i].update(
-                    coefficients={nm: float(v) for nm, v in zip(coef_names, fit["coef"][j])},
-                    sigma2=float(fit["sigma2"][j]),
-                    loglik=float(fit["loglik"][j]),
-                    aic=float(fit["aic"][j]),
-                    n_obs=int(fit["n_obs"][j]),
-                    status="ok",
-                )
-        res = pd.DataFrame(recs)
-        for c in ["coefficients", "sigma2", "loglik", "aic", "n_obs"]:
-            if c not in res:
-                res[c] = None
-        res["n_obs"] = res["n_obs"].astype("Int64")
-        res["promo_weeks"] = res["promo_weeks"].astype("Int64")
-        return pd.concat([_key_frame(pdf, keys, list(range(len(pdf)))), res[["coefficients", "sigma2", "loglik", "aic", "n_obs", "promo_weeks", "status"]]], axis=1)
-
-    return _map_chunks(packed, fn, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,38 @@ def conversion_audit(wide: DataFrame, keys: list[str] = DIMENSIONS, examples: in
     return per_column.select("source_column", "failed", F.slice("texts", 1, int(examples)).alias("examples"))
 
 
+def is_sheet_date(name: str) -> bool:
+    """Whether a spreadsheet's column header is a date, month/day/year."""
+    return re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", name) is not None
+
+
+def failed_conversions(sheet: DataFrame) -> dict[str, Column]:
+    """For each week column, how many cells hold text that is not a plain number."""
+
+    def fails(cell: Column) -> Column:
+        return (trim_spaces_tabs(cell) != "") & ~is_plain_number(cell)
+
+    return {c: F.count_if(fails(F.col(f"`{c}`"))) for c in sheet.columns if is_sheet_date(c)}
+
+
+def sheet_to_long(sheet: DataFrame, field_length: int = 254) -> DataFrame:
+    """Typed long table of a spreadsheet with one column per week, headed by its date.
+
+    Columns without a date in the header are dimensions: their text is cut to
+    the field length, and empty text is null. ``week_text`` is the header as
+    read. A cell that is not a plain number gives null units.
+    """
+    weeks = [c for c in sheet.columns if is_sheet_date(c)]
+    keys = [c for c in sheet.columns if c not in weeks]
+    cells = sheet.unpivot([f"`{k}`" for k in keys], [f"`{c}`" for c in weeks], "week_text", "cell")
+    return cells.select(
+        *[F.nullif(cut_text(F.col(f"`{k}`"), field_length), F.lit("")).alias(k) for k in keys],
+        "week_text",
+        F.to_date("week_text", "M/d/yyyy").alias(WEEK),
+        parse_plain_decimal(F.col("cell")).alias(UNITS),
+    )
+
+
 def clean_keys(df: DataFrame, keys: list[str] = DIMENSIONS, field_length: int = 254) -> DataFrame:
     """Dimension values cut to the field length and stripped of white space."""
     others = [c for c in df.columns if c not in keys]

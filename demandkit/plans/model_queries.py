@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
 from demandkit.models import jobs
 from demandkit.models.arima import Order
-from demandkit.operators import promo, weekly, windows
+from demandkit.operators import linear_forecasts, promo, weekly, windows
 from demandkit.operators.joins import join_null_safe
 from demandkit.plans import pipelines
 from demandkit.plans.queries import FORECAST_CUTOFF, _calendar, _long, weekly_input
@@ -179,10 +179,8 @@ def align_forecast_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """One-step backtest of the fixed seasonal model on logs over each series' last 50 weeks."""
-    b = jobs.one_step_backtest(weekly_input(spark, folder), DIMENSIONS, FIXED_SEASONAL, origins=50, min_rows=100, log=True)
-    out = pipelines._write_read(_day_to_date(b), work_path(spark, "rolling_forecast_backtest"))
-    return out.select(*DIMENSIONS, WEEK, "actual", "forecast", "squared_error")
+    """One-step backtest of a seasonal model on logs over each series' last 50 weeks."""
+    return linear_forecasts.one_step_backtest(weekly_input(spark, folder))
 
 
 def forecast_mse(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,28 +215,21 @@ def sarima_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arima_with_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly units on promotion flags and discounts with ARMA(1,1) errors, per series.
+    """Units that a promotion and each percent of discount add, per series."""
+    flagged = promo.promo_flags(weekly_input(spark, folder), tables.read_table(spark, folder, "promo_weeks"))
+    return linear_forecasts.promotion_regression(flagged)
 
-    The covariates are the promotion flag and the deepest discount (0 when
-    none) of each series week. Series without any promoted week are skipped.
-    """
-    w = weekly_input(spark, folder)
-    flagged = promo.promo_flags(w, tables.read_table(spark, folder, "promo_weeks"))
-    flagged = flagged.withColumn("max_discount", F.coalesce(F.col("max_discount"), F.lit(0.0)))
-    r = jobs.regression_with_arma_errors(flagged, DIMENSIONS, ["on_promo", "max_discount"], UNITS, p=1, q=1)
-    return r.select(
-        *DIMENSIONS,
-        _coef("on_promo", "promo_effect"),
-        _coef("max_discount", "discount_effect"),
-        _coef("intercept", "intercept"),
-        _coef("ar.L1", "ar1"),
-        _coef("ma.L1", "ma1"),
-        "sigma2",
-        "aic",
-        "n_obs",
-        "promo_weeks",
-        "status",
-    )
+
+def forecast_with_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-week forecasts from last year's units, promotions and events, with intervals."""
+    promos = tables.read_table(spark, folder, "promo_weeks")
+    forecasts = linear_forecasts.driver_forecasts(weekly_input(spark, folder), promos, _calendar(spark, folder), FORECAST_CUTOFF)
+    return pipelines._write_read(forecasts, work_path(spark, "forecast_with_drivers"))
+
+
+def error_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast errors one to six weeks ahead, beside those of repeating the last known week."""
+    return linear_forecasts.errors_by_lead(weekly_input(spark, folder))
 
 
 # Forecast pipelines -------------------------------------------------------------------

@@ -9,7 +9,7 @@ summed per series (the eight dimensions, null equal to null) and week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
@@ -58,6 +58,24 @@ def wide_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.conversion_audit(tables.read_text_table(spark, folder, "demand_wide"))
 
 
+def spreadsheet_to_long(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """A sales spreadsheet saved as CSV, as one typed row per row and week column.
+
+    The long table is written to the shared folder and read back. Failed
+    conversions are counted while it is written, in the same pass, and stored
+    beside it as ``failed_conversions``, one row per week column.
+    """
+    sheet = tables.read_csv_text(spark, path, encoding=encoding, multi_line=True)
+    out = work_path(spark, "spreadsheet_to_long")
+    failures = reshape.failed_conversions(sheet)
+    seen = Observation()
+    observed = sheet.observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(c) for c, n in failures.items()])
+    tables.write_table(reshape.sheet_to_long(observed), f"{out}/long")
+    report = [(c, seen.get[c]) for c in failures]
+    tables.write_table(spark.createDataFrame(report, "week_text string, failed long"), f"{out}/failed_conversions")
+    return spark.read.parquet(f"{out}/long")
+
+
 def clean_series_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cleaned series of the wide extract with their row counts."""
     return reshape.clean_series_keys(tables.read_text_table(spark, folder, "demand_wide"))

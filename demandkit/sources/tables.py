@@ -53,12 +53,14 @@ def read_csv_text(
     header: bool = True,
     recursive: bool = False,
     ignore_errors: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text with every column as a string.
 
     The header names the columns; nothing is inferred, so a later strict cast
     decides what is a number. Malformed lines stop the read unless
-    ``ignore_errors`` is set.
+    ``ignore_errors`` is set. Quoted values may hold line breaks with
+    ``multi_line``, which reads each file in one task.
     """
     reader = (
         spark.read.option("header", header)
@@ -67,6 +69,7 @@ def read_csv_text(
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", multi_line)
         .option("mode", "DROPMALFORMED" if ignore_errors else "FAILFAST")
         .option("recursiveFileLookup", recursive)
     )

@@ -113,21 +113,6 @@ def test_degenerate_series_get_a_status_and_others_are_unaffected(spark):
     assert mixed["constant"].aicc is None
 
 
-def test_backtest_never_sees_the_future(spark):
-    rng = np.random.default_rng(RNG_SEED)
-    y = np.exp(3 + 0.3 * np.sin(np.arange(130) * 2 * np.pi / 12) + 0.05 * rng.normal(size=130))
-    changed = y.copy()
-    changed[-1] *= 5.0
-    order = arima.Order(1, 0, 1, 1, 1, 1, 12)
-    a = {r.day: r for r in jobs.one_step_backtest(_weekly(spark, {"s": y}), ["series_id"], order, origins=5, min_rows=100).collect()}
-    b = {r.day: r for r in jobs.one_step_backtest(_weekly(spark, {"s": changed}), ["series_id"], order, origins=5, min_rows=100).collect()}
-    assert len(a) == 5
-    last = max(a)
-    for d in a:
-        assert a[d].forecast == pytest.approx(b[d].forecast)
-    assert a[last].actual != b[last].actual
-
-
 def test_grid_ranks_within_differences(spark):
     rng = np.random.default_rng(RNG_SEED)
     vals = 20 + 5 * np.sin(np.arange(150) * 2 * np.pi / 12) + rng.normal(size=150)
@@ -250,15 +235,6 @@ def test_the_last_120_weeks_are_forecast_from_20_weeks_on(spark, monkeypatch):
     assert all(np.isfinite(r.forecast) and r.actual is not None for r in rows)
 
 
-def test_backtest_leaves_out_only_the_weeks_without_a_logarithm(spark):
-    rng = np.random.default_rng(14)
-    y = np.exp(3 + 0.1 * rng.normal(size=104))
-    y[[5, 60, 103]] = 0, -2, 0
-    order = arima.Order(1, 0, 1, 1, 1, 1, 12)
-    rows = jobs.one_step_backtest(_weekly(spark, {"s": y, "short": y[:102]}), ["series_id"], order, origins=3, min_rows=101).collect()
-    assert {r.series_id for r in rows} == {"s"} and sorted(r.actual for r in rows) == pytest.approx(sorted(y[100:103]))
-
-
 def test_seasonal_orders_are_candidates_after_a_seasonal_difference():
     # 177 values leave 125 after the difference, fewer than three seasons of 52.
     rng = np.random.default_rng(15)

@@ -92,3 +92,18 @@ def test_csv_folder_gives_back_its_rows(spark):
     numbers = [("0012", 7.0), ("7", 8.0)]
     path = write_csv(spark.createDataFrame(numbers, "code string, units double").coalesce(1), f"{tempfile.mkdtemp(prefix='demandkit-csv-')}/out")
     assert sorted(map(tuple, read_csv_inferred(spark, path, text_columns=["code"]).collect())) == numbers
+
+
+def test_spreadsheets_are_read_as_saved(spark, tmp_path):
+    from decimal import Decimal
+
+    text = 'partner,brand,1/5/2019,01/12/2019\r\n" a ""b""\nc\\",\xe9?,12.34565, -7\t\r\n,"","1,234",N/A\r\n,"",,\r\n'
+    (tmp_path / "sheet.csv").write_bytes(text.encode("latin-1"))
+    got = queries.spreadsheet_to_long(spark, str(tmp_path / "sheet.csv"))
+    rows = [(r.partner, r.brand, r.week_text, str(r.week_date), r.units_sold) for r in got.collect()]
+    first = ' a "b"\nc\\', "\xe9?"
+    want = [(*first, "1/5/2019", "2019-01-05", Decimal("12.3457")), (*first, "01/12/2019", "2019-01-12", Decimal(-7))]
+    want += [(None, None, "1/5/2019", "2019-01-05", None), (None, None, "01/12/2019", "2019-01-12", None)] * 2
+    assert sorted(rows, key=str) == sorted(want, key=str)
+    report = spark.read.parquet(got.inputFiles()[0].rsplit("/", 2)[0] + "/failed_conversions")
+    assert {r.week_text: r.failed for r in report.collect()} == {"1/5/2019": 1, "01/12/2019": 1}
