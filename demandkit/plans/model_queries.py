@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
-from demandkit.models import jobs
+from demandkit.models import boosted, jobs
 from demandkit.models.arima import Order
 from demandkit.operators import linear_forecasts, promo, weekly, windows
 from demandkit.operators.joins import join_null_safe
@@ -227,6 +227,17 @@ def forecast_with_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines._write_read(forecasts, work_path(spark, "forecast_with_drivers"))
 
 
+def boosted_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-week forecasts of every series by one tree model of all of them, beside the actual units."""
+    promos = tables.read_table(spark, folder, "promo_weeks")
+    features = boosted.lagged_features(weekly_input(spark, folder), promos, _calendar(spark, folder), FORECAST_CUTOFF)
+    features = pipelines._write_read(features, work_path(spark, "boosted_tree_features"))
+    expected = boosted.forecasts(boosted.train(features), features)
+    later = _long(spark, folder).where(F.col(WEEK) >= FORECAST_CUTOFF)
+    actual = weekly.weekly_units(later).withColumn("actual", F.col(UNITS).cast("decimal(28,4)")).drop(UNITS)
+    return join_null_safe(expected, actual, DIMENSIONS + [WEEK], "left").select(*DIMENSIONS, "step", WEEK, "forecast", "actual")
+
+
 def error_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast errors one to six weeks ahead, beside those of repeating the last known week."""
     return linear_forecasts.errors_by_lead(weekly_input(spark, folder))
