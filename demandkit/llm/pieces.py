@@ -226,16 +226,11 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
-
-
 def _encoder(shared: Broadcast) -> PieceEncoder:
-    """The worker's encoder, made once for all tasks it runs."""
-    key = shared._jbroadcast.id() if getattr(shared, "_jbroadcast", None) else id(shared.value)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = PieceEncoder(shared.value)
-    return _ENCODERS[key]
+    """The worker's encoder, kept with the vocabulary until tasks need neither."""
+    if not hasattr(shared, "encoder"):
+        shared.encoder = PieceEncoder(shared.value)
+    return shared.encoder
 
 
 class PieceTokenizer:
