@@ -19,7 +19,9 @@ few rounds with one comparison a text each time. Bands whose texts then are in o
 with. The texts of all other bands, such as those that share a long
 passage with many others, meet by an exact rule: two similar texts share one of
 their rarest word runs. A text's runs are put in order of how many texts hold
-them, and only the few first ones are joined. So common passages bring no texts
+them, and only the few first ones are joined. What comes after a shared run
+bounds how much two texts can have in common, and pairs that can't reach the
+threshold are dropped inside the join. So common passages bring no texts
 together, and no pair is lost however many texts a band holds. Pairs whose
 signatures differ too much to reach the threshold are dropped, and the rest are
 decided by the exact overlap of their words.
@@ -39,7 +41,7 @@ from itertools import count as steps
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import connected_components
@@ -223,7 +225,13 @@ def _pairs_by_rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
 
     ``texts`` has ``id``, ``text`` and ``group``. Groups that share a rare run
     are found first, so the texts of one large group never meet each other.
+    All texts order their runs alike, so two texts share nothing before their
+    first common run, and at most the ``rest`` of the shorter list from there on.
     """
+    share = threshold / (1 + threshold)
+
+    def may_reach(rest_a: str, rest_b: str, size_a: str, size_b: str) -> Column:
+        return F.least(rest_a, rest_b) >= share * (F.col(size_a) + F.col(size_b)) - 1e-6
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in text_blocks((b["text"] for b in batches), BLOCK_BYTES):
@@ -246,13 +254,20 @@ def _pairs_by_rare_runs(texts: DataFrame, threshold: float) -> DataFrame:
             for own, group, text in zip(batch["id"], batch["group"], batch["text"]):
                 runs = numbered_runs(text.encode("utf-8", "replace"))
                 first, n = rarest_runs(runs, *known.value, threshold)
-                yield pd.DataFrame({"run": first.view(np.int64), "id": own, "group": group, "size": len(runs), "short": np.arange(len(first)) < n})
+                yield pd.DataFrame({"run": first.view(np.int64), "id": own, "group": group, "size": len(runs), "rest": len(runs) - np.arange(len(first)), "short": np.arange(len(first)) < n})
+
+    held = texts.mapInPandas(rare, "run long, id long, group long, size long, rest long, short boolean").checkpoint()
+
+    def side(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The runs of texts, and those of groups with the loosest bounds of their texts."""
+        own = runs.select("run", *[F.col(c).alias(f"{c}_{name}") for c in ("group", "id", "size", "rest")])
+        return own, own.groupBy("run", f"group_{name}").agg(F.min(f"size_{name}").alias(f"least_{name}"), F.max(f"rest_{name}").alias(f"most_{name}"))
 
-    held = texts.mapInPandas(rare, "run long, id long, group long, size long, short boolean").checkpoint()
-    shorter = held.where("short").select("run", F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("size").alias("size_a"))
-    longer = held.select("run", F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    meet = shorter.select("run", "group_a").distinct().join(longer.select("run", "group_b").distinct(), "run").where("group_a <> group_b")
-    pairs = meet.join(shorter, ["run", "group_a"]).join(longer, ["run", "group_b"]).where((F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= threshold * F.col("size_b")))
+    (shorter, groups_a), (longer, groups_b) = side(held.where("short"), "a"), side(held, "b")
+    meet = groups_a.join(groups_b, "run").where((F.col("group_a") != F.col("group_b")) & may_reach("most_a", "most_b", "least_a", "least_b")).select("run", "group_a", "group_b")
+    ordered = (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= threshold * F.col("size_b") - 1e-6)
+    pairs = meet.join(shorter, ["run", "group_a"]).join(longer, ["run", "group_b"]).where(ordered & may_reach("rest_a", "rest_b", "size_a", "size_b"))
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
