@@ -16,7 +16,7 @@ from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
 from demandkit.functions.text import strip_blanks
 from demandkit.functions.transforms import box_cox, log_positive, round_half_even
 from demandkit.functions.weeks import iso_week, iso_year, uk_week, us_week
-from demandkit.operators import codes, decompose, dedup, events, intermittency, profile, promo, reshape, weekly, windows
+from demandkit.operators import codes, decompose, dedup, differencing, distortions, events, hierarchy, history, intermittency, profile, promo, repair, reshape, smoothing, weekly, windows
 from demandkit.session import work_path
 from demandkit.sources import tables
 
@@ -172,6 +172,42 @@ def weeks_changed_since_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.changed_since(weekly.before(_long(spark, folder), FORECAST_CUTOFF), f"{FORECAST_CUTOFF}T00:00:00Z")
 
 
+def append_new_load(spark: SparkSession, folder: str, since: str = "2022-06-01T00:00:00Z") -> DataFrame:
+    """Rows and units of the weeks that a new load touches in the stored history.
+
+    Rows loaded before ``since`` are the history, all others the load. It is
+    appended twice, as after a failed run; the second time changes nothing.
+    """
+    long = _long(spark, folder)
+    path = work_path(spark, "sales_history")
+    known = F.coalesce(F.col("loaded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    load = long.where(~known)
+    history.append_load(long.where(known), path, "history")
+    counted = tables.write_table(history.read_history(spark, path, long).groupBy(WEEK).agg(F.count("*").alias("rows_before")), work_path(spark, "rows_before"))
+    for _ in range(2):
+        history.append_load(load, path, "new load")
+    # Unions instead of joins, so that a missing week date counts as a week too.
+    after = history.read_history(spark, path, long).groupBy(WEEK).agg(F.count("*").alias("rows_after"), F.sum(F.coalesce(UNITS, F.lit(0))).alias("units_after"))
+    added = load.groupBy(WEEK).agg(F.count("*").alias("rows_added"))
+    parts = spark.read.parquet(counted).unionByName(added, True).unionByName(after, True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_added", "rows_after")]
+    return parts.groupBy(WEEK).agg(*counts, F.sum("units_after").cast("decimal(28,4)").alias("units_after")).where("rows_added > 0")
+
+
+def fill_missing_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The long table with missing dimensions filled from the same partner or product.
+
+    The repaired table is written and read back; rows that still lack a
+    dimension are also written to a table of their own.
+    """
+    out = work_path(spark, "fill_missing_dimensions")
+    tables.write_table(repair.fill_from_owner(_long(spark, folder)), f"{out}/repaired")
+    repaired = spark.read.parquet(f"{out}/repaired")
+    incomplete = F.greatest(*[F.col(c).isNull() for c in DIMENSIONS])
+    tables.write_table(repaired.where(incomplete), f"{out}/incomplete")
+    return repaired
+
+
 def customer_product_units(spark: SparkSession, folder: str, customer: str = "SC_2040", product: str = "M_357") -> DataFrame:
     """Smoothed weekly units of one customer and product, ready to forecast.
 
@@ -197,6 +233,12 @@ def event_calendar_validation(spark: SparkSession, folder: str) -> DataFrame:
     return checked
 
 
+def propose_calendar_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of distorted sales per customer entity, and whether the calendar has them."""
+    current = dedup.latest_load(_long(spark, folder).where("corporate_entity IS NOT NULL"))
+    return distortions.distorted_periods(weekly.weekly_units(current, ["corporate_entity"]), _calendar(spark, folder), "corporate_entity")
+
+
 # Weekly series -----------------------------------------------------------------
 
 
@@ -291,6 +333,23 @@ def croston_forecast(spark: SparkSession, folder: str, alpha: float = 0.1, horiz
     return intermittency.croston(weekly_input(spark, folder), alpha=alpha, horizon=horizon)
 
 
+def demand_shift_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Series whose demand has moved away from its smoothed level."""
+    return smoothing.demand_shifts(weekly.weekly_units(_long(spark, folder)), FORECAST_CUTOFF)
+
+
+def differences_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal and regular differences that each series needs before an ARIMA fit."""
+    return differencing.differences_needed(weekly_input(spark, folder))
+
+
+def customer_hierarchy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-week forecasts of every product at every customer level, written and read back."""
+    out = work_path(spark, "customer_hierarchy_forecast")
+    tables.write_table(hierarchy.hierarchy_forecasts(_long(spark, folder), FORECAST_CUTOFF), out)
+    return spark.read.parquet(out)
+
+
 def log_units(spark: SparkSession, folder: str) -> DataFrame:
     """Natural logarithm of positive weekly units."""
     return weekly_input(spark, folder).withColumn("log_units", log_positive(UNITS))
