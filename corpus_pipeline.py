@@ -2,8 +2,9 @@
 
 Each stage takes (session, documents, folder of tables) and returns the
 documents it keeps, with the columns they came with; mixing repeats scarce
-ones, and the last stage returns token ids. ``run`` writes every stage's result before the next one reads it, so a
-lost executor never repeats more than one stage.
+ones, and the last stage returns token ids. ``run`` writes every stage's
+result before the next one reads it, so a lost executor never repeats more
+than one stage.
 
 Every stage takes null and empty texts, repeated rows, empty tables and more
 columns than it needs; what it does with them is said in its docstring and in
@@ -48,9 +49,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials inside the texts; no document is dropped."""
-    spans = free_name(docs.columns, "secrets")
-    clean = secrets.secret_spans(docs, out=spans).withColumn("text", secrets.without_spans(F.col("text"), F.col(spans)))
-    return clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    before = free_name(docs.columns, "before")
+    clean = secrets.without_secrets(docs.withColumn(before, F.col("text")))
+    length = F.when(F.col("text").eqNullSafe(F.col(before)), F.col("n_chars")).otherwise(F.length("text"))
+    return clean.withColumn("n_chars", length).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,13 +62,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     scarce some of them are: scarce documents are written once for each copy
     drawn, under the same id.
     """
-    topic = free_name(docs.columns, "topic")
-    targets = {topic if column == "topic" else column: shares for column, shares in queries.MIX_TARGETS.items()}
-    with_topic = docs.withColumn(topic, queries.text_form(F.col("text")))
-    tokens = mixing.estimated_tokens(F.col("text"))
-    rates = mixing.fit_rates(with_topic, targets, tokens, MIX_BUDGET)
-    drawn = mixing.draw(with_topic, rates, tokens)
-    return drawn.select(*docs.columns, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias(topic)).select(*docs.columns)
+    # Documents travel as one column, so that none of theirs meets those that drawing adds.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", "lang", queries.text_form(F.col("text")).alias("topic"))
+    tokens = mixing.estimated_tokens(F.col("document.text"))
+    drawn = mixing.draw(rows, mixing.fit_rates(rows, queries.MIX_TARGETS, tokens, MIX_BUDGET), tokens)
+    return drawn.select("document", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ no text can open or close a turn.
 
 Defined cases: null roles and texts count as empty. Turns are ordered by turn
 number, nulls first, then role and text; repeated rows are repeated turns.
-A turn longer than the budget gets a window of its own and is never cut.
+A turn of more than half a window's room gets a window of its own and is never
+cut, so one long turn doesn't change how the others are packed.
 Columns other than the four named ones are dropped. Only built-in expressions
 are used.
 """
@@ -55,31 +56,40 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     all_turns = Window.partitionBy("conv_id")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumns({"tokens": turn_tokens(F.col("text")), "at": F.row_number().over(in_order)})
     rows = rows.withColumn("is_system", (F.col("at") == 1) & (F.col("role") == "system"))
 
     # The system turn goes into every window, so it takes part of each budget
-    # instead of a place in the prefix sum. A span closes with the turn that
-    # crosses its share; leaving room for the longest turn keeps it in budget.
+    # instead of a place in the prefix sums. A turn of more than half of what is
+    # left stands alone; the stretches between such turns are cut by their own.
     placed = rows.withColumn("own", F.when(F.col("is_system"), 0).otherwise(F.col("tokens")))
-    placed = placed.withColumns(
-        {
-            "offset": F.coalesce(F.sum("own").over(before), F.lit(0)),
-            "room": F.lit(budget - history) - F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(all_turns) - F.max("own").over(all_turns),
-        }
-    )
-    by_span = Window.partitionBy("conv_id").orderBy("span")
-    placed = placed.withColumn("span", F.floor(F.col("offset") / F.greatest("room", F.lit(1))))
-    placed = placed.withColumn("window", F.dense_rank().over(by_span))
+    placed = placed.withColumn("room", F.lit(budget - history) - F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(all_turns))
+    placed = placed.withColumn("is_long", F.col("own") * 2 > F.col("room"))
+    placed = placed.withColumn("stretch", 2 * F.count_if("is_long").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("is_long").cast("int"))
+    placed = placed.withColumn("stretch", F.when(F.col("is_system"), F.coalesce(F.lead("stretch").over(in_order), F.lit(0))).otherwise(F.col("stretch")))
+
+    # A span closes with the turn that crosses its share of the stretch; leaving
+    # room for the longest turn there keeps it in budget and at least half full.
+    whole = Window.partitionBy("conv_id", "stretch")
+    in_stretch = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumns({"offset": F.coalesce(F.sum("own").over(in_stretch), F.lit(0)), "longest": F.max("own").over(whole), "total": F.sum("own").over(whole)})
+    share = F.when(F.col("total") <= F.col("room"), F.col("total")).otherwise(F.greatest(F.col("room") - F.col("longest"), F.lit(0))) + 1
+    placed = placed.withColumn("span", F.struct("stretch", F.floor(F.col("offset") / share).alias("part")))
+    placed = placed.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")))
+
+    # Turns at the end of a window are repeated in the next one as far as it has room.
+    in_window = Window.partitionBy("conv_id", "window")
     placed = placed.withColumns(
         {
             "n_windows": F.max("window").over(all_turns),
-            "to_span_end": F.sum("own").over(Window.partitionBy("conv_id", "window").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)),
+            "filled": F.sum("own").over(in_window),
+            "to_span_end": F.sum("own").over(in_window.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
-    last = F.when(F.col("is_system"), F.col("n_windows")).when(F.col("to_span_end") <= history, F.least(F.col("window") + 1, "n_windows")).otherwise(F.col("window"))
+    next_filled = F.max("filled").over(Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1))
+    placed = placed.withColumn("past", F.least(F.lit(history), F.col("room") + history - next_filled))
+    last = F.when(F.col("is_system"), F.col("n_windows")).when(F.col("to_span_end") <= F.col("past"), F.least(F.col("window") + 1, "n_windows")).otherwise(F.col("window"))
     copies = placed.withColumn("into", F.explode(F.sequence("window", last)))
 
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEP))

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.llm.spans import Span, add_free
 from demandkit.llm.workers import prepare_workers
 
 PATTERN_KINDS = ["email", "ip", "card", "phone"]
@@ -207,7 +208,7 @@ def _passes_luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str) -> list[Span]:
     """Spans of the four patterns, by kind and then by start."""
     spans = []
     done, at = 0, text.find("@")
@@ -246,11 +247,12 @@ def _words(text: str, begin: int, end: int) -> list[tuple[int, int]]:
     return [(s, s + (len(text[s:e].rstrip(TRAILING)) or e - s)) for s, e in found]
 
 
-def find_personal_data(texts: list[str], field: Field) -> list[list[tuple[str, int, int]]]:
+def find_personal_data(texts: list[str], field: Field) -> list[list[Span]]:
     """Kind, start and end of the personal data in each text, by kind and start."""
     found = [pattern_spans(t) for t in texts]
     stretches = [(i, words) for i, t in enumerate(texts) for words in _number_contexts(t)]
     stretches.sort(key=lambda s: len(s[1]))
+    numbers: list[list[Span]] = [[] for _ in texts]
     for part in range(0, len(stretches), 64):
         batch = stretches[part : part + 64]
         labels = viterbi([token_features([texts[i][s:e] for s, e in words]) for i, words in batch], field)
@@ -263,9 +265,11 @@ def find_personal_data(texts: list[str], field: Field) -> list[list[tuple[str, i
                         after += 1
                     start, end = words[at][0], words[after - 1][1]
                     digits = sum(c.isdigit() for c in texts[i][start:end])
-                    if 7 <= digits <= 12 and all(end <= s or start >= e for _, s, e in found[i]):
-                        found[i].append((name[6:], start, end))
+                    if 7 <= digits <= 12:
+                        numbers[i].append((name[6:], start, end))
                 at = after
+    for text, spans, more in zip(texts, found, numbers):
+        add_free(spans, more, len(text))
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in found]
 
 

@@ -22,9 +22,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.llm.spans import Span, add_free, masked
 from demandkit.llm.workers import prepare_workers
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -75,20 +76,24 @@ def random_stretches(string: str, threshold: float) -> Iterator[tuple[int, int]]
         yield begin, end
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of every secret in a text."""
-    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+def _random_strings(text: str) -> Iterator[Span]:
+    """Stretches of unbroken strings that look random for their characters."""
     for m in UNBROKEN.finditer(text):
         if any(a.fullmatch(m[0]) for a in ALLOWED):
             continue
         for kind, members, threshold in CLASSES:
             for run in members.finditer(m[0]):
-                for a, b in random_stretches(run[0], threshold):
-                    start, end = m.start() + run.start() + a, m.start() + run.start() + b
-                    if all(end <= s or start >= e for _, s, e in spans):
-                        spans.append((kind, start, end))
+                at = m.start() + run.start()
+                for start, end in random_stretches(run[0], threshold):
+                    yield kind, at + start, at + end
+
+
+def find_secrets(text: str) -> list[Span]:
+    """Kind, start and end of every secret in a text."""
+    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
+    spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    add_free(spans, _random_strings(text), len(text))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -104,20 +109,13 @@ def secret_spans(df: DataFrame, text_col: str = "text", out: str = "secrets") ->
     return df.withColumn(out, scan(F.col(text_col)))
 
 
-def without_spans(text: Column, spans: Column, mask: str = "[removed]") -> Column:
-    """``text`` with every stretch that spans cover replaced by ``mask``.
-
-    ``spans`` is ordered by start; spans that overlap are removed as one.
-    """
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("upto"))
+def without_secrets(df: DataFrame, text_col: str = "text", mask: str = "[removed]") -> DataFrame:
+    """Replace the secrets inside every text by ``mask``; null texts stay null."""
+    prepare_workers(df.sparkSession)
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["upto"] + 1).cast("int"), (span["start"] - done["upto"]).cast("int"))
-        grown = F.concat(done["kept"], between, F.lit(mask))
-        return F.struct(
-            F.when(span["start"] >= done["upto"], grown).otherwise(done["kept"]).alias("kept"),
-            F.greatest(done["upto"], span["end"]).alias("upto"),
-        )
+    @F.pandas_udf("string")
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for series in texts:
+            yield pd.Series([masked(t, find_secrets(t), mask) if t else t for t in series], dtype=object)
 
-    joined = F.aggregate(spans, start, step, lambda done: F.concat(done["kept"], F.substring(text, (done["upto"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return df.withColumn(text_col, clean(F.col(text_col)))

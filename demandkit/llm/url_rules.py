@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.llm.expressions import free_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Hex digits of the digest that the join compares.
@@ -84,9 +86,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.col("digest_prefix"), F.col("digest").alias("rule_digest"), "rule", "action", F.length("host").alias("host_length")
     )
     hits = looked_up.join(listed, "digest_prefix").where(F.col("digest") == F.col("rule_digest"))
-    decided = hits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "host_length", "action", "rule")).alias("best"))
+    best = free_name(parts.columns, "best")
+    decided = hits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "host_length", "action", "rule")).alias(best))
     return (
         parts.join(decided, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.action", F.lit(default))})
+        .withColumns({"rule": F.col(f"{best}.rule"), "verdict": F.coalesce(f"{best}.action", F.lit(default))})
         .select(*parts.columns, "rule", "verdict")
     )
