@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from demandkit.columns import DIMENSIONS, UNITS, WEEK, WEEK_COLUMN_PREFIX
 from demandkit.functions.text import clean_text, cut_text, is_plain_number, parse_plain_decimal, trim_spaces_tabs
+from demandkit.operators.joins import broadcast_if_small
+from demandkit.session import shared_dir
 
 
 def week_columns(wide: DataFrame, prefix: str = WEEK_COLUMN_PREFIX) -> list[str]:
@@ -110,8 +112,16 @@ def clean_series_keys(wide: DataFrame, keys: list[str] = DIMENSIONS) -> DataFram
 
 
 def duplicate_rows(df: DataFrame, report: list[str] = DIMENSIONS) -> DataFrame:
-    """Rows occurring more than once, compared on every column; null equals null."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows occurring more than once, compared on every column; null equals null.
+
+    Hashes of the rows are counted first, so that only rows whose hash repeats
+    are shuffled and compared in full.
+    """
+    shared_dir(df.sparkSession)
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    candidates = df.join(broadcast_if_small(repeated), row_hash == F.col("_hash"), "left_semi")
+    counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") >= 2).select(*report, "copies")
 
 

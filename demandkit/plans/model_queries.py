@@ -70,7 +70,7 @@ def differenced_adf(spark: SparkSession, folder: str) -> DataFrame:
 
 def stationarity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling 12-week mean and deviation of each series beside its unit-root verdict."""
-    w = weekly_input(spark, folder)
+    w = pipelines._write_read(weekly_input(spark, folder), work_path(spark, "stationarity_report"))
     tests = jobs.adf_by_series(w, DIMENSIONS, UNITS, min_rows=20).select(*DIMENSIONS, "statistic", "p_value")
     rolled = windows.rolling_stats(w, window=12)
     joined = join_null_safe(rolled, tests, DIMENSIONS)

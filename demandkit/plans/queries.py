@@ -16,7 +16,7 @@ from demandkit.columns import DIMENSIONS, MATERIAL_ENTITY, UNITS, WEEK
 from demandkit.functions.text import strip_blanks
 from demandkit.functions.transforms import box_cox, log_positive, round_half_even
 from demandkit.functions.weeks import iso_week, iso_year, uk_week, us_week
-from demandkit.operators import codes, decompose, dedup, differencing, distortions, events, hierarchy, history, intermittency, profile, promo, repair, reshape, smoothing, weekly, windows
+from demandkit.operators import codes, decompose, dedup, differencing, distortions, events, hierarchy, history, intermittency, profile, promo, repair, reshape, smoothing, trailing, weekly, windows
 from demandkit.session import work_path
 from demandkit.sources import tables
 
@@ -194,6 +194,20 @@ def append_new_load(spark: SparkSession, folder: str, since: str = "2022-06-01T0
     return parts.groupBy(WEEK).agg(*counts, F.sum("units_after").cast("decimal(28,4)").alias("units_after")).where("rows_added > 0")
 
 
+def trailing_year_profile(spark: SparkSession, folder: str, by: str = "corporate_entity") -> DataFrame:
+    """Partners with sales and typical weekly units of each customer entity over the past year.
+
+    One summary per entity and week is stored. Weeks from the cutoff on are
+    added to those before it without reading older rows again.
+    """
+    long = _long(spark, folder)
+    path = work_path(spark, "week_summaries")
+    old, new = (trailing.week_summaries(rows, by) for rows in (weekly.before(long, FORECAST_CUTOFF), long.where(F.col(WEEK) >= FORECAST_CUTOFF)))
+    for summaries in (old, new):
+        history.append_load(summaries, path, "summaries")
+    return trailing.trailing_profiles(history.read_history(spark, path, new), by)
+
+
 def fill_missing_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The long table with missing dimensions filled from the same partner or product.
 

@@ -36,8 +36,9 @@ def test_series_windows_are_partitioned(spark):
 
 
 def test_aggregation_is_partial_before_the_shuffle(spark):
-    plan = _plan(queries.latest_load_per_week(spark, data_dir("sf0.001")))
-    assert "partial_max" in plan or "partial_" in plan
+    for job in (queries.latest_load_per_week, queries.first_load_per_week, queries.weeks_changed_since_cutoff):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "partial_m" in plan and "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_event_matching_is_a_broadcast_equi_join(spark):
