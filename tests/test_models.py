@@ -261,3 +261,24 @@ def test_seasonal_likelihood_is_exact_without_short_lags():
     ahead = arima.forecast_from_state(arima.kalman_filter(padded, n, fit["a"], fit["c"], fit["mu"]), fit["mu"], 6)
     got = arima.forecast_css(w, [e[:k] for e, k in zip(fit["e"], n)], fit["a"], fit["c"], fit["mu"], 6)
     assert got == pytest.approx(ahead)
+
+
+@pytest.mark.parametrize("order", [arima.Order(1, 0, 1, 1, 1, 1, 12), arima.Order(2, 0, 0), arima.Order(1, 1, 1)])
+def test_filter_of_covariance_changes_equals_the_whole_covariance(order, monkeypatch):
+    rng = np.random.default_rng(17)
+    coef = rng.uniform(-1.3, 1.3, (60, order.n_coef))
+    a, c, mu = arima.expand(coef, order)
+    n = rng.integers(5, 90, 60)
+    w = np.where(np.arange(90) < n[:, None], rng.normal(size=(60, 90)), np.nan)
+    expected, _ = arima._filter_any_start(w, n, a, c, mu, np.nanvar(w, axis=1) + 1)
+    whole, followed = arima._filter_any_start, []
+
+    def counted(w, *rest):
+        followed.append(w.size)
+        return whole(w, *rest)
+
+    monkeypatch.setattr(arima, "_filter_any_start", counted)
+    got = arima.kalman_filter(w, n, a, c, mu)
+    assert sum(followed) < w.size / 3
+    for name in ("v", "f", "state"):
+        assert getattr(got, name) == pytest.approx(getattr(expected, name), rel=1e-6, abs=1e-6, nan_ok=True)
