@@ -292,3 +292,30 @@ def test_filter_of_covariance_changes_equals_the_whole_covariance(order, monkeyp
     assert sum(followed) < w.size / 3
     for name in ("v", "f", "state"):
         assert getattr(got, name) == pytest.approx(getattr(expected, name), rel=1e-6, abs=1e-6, nan_ok=True)
+
+
+def test_smoothing_without_ratios_follows_the_recursion_for_any_length():
+    from demandkit.models.ets import Problems
+
+    rng = np.random.default_rng(8)
+    y = rng.uniform(5, 20, (2, 12))
+    y[1, 9:] = np.nan
+    models = Problems(y, np.array([12, 9]), np.array([0, 1, 1]), ["A", "M", "A"], ["Ad", "A", "N"], ["A", "N", "M"], 4)
+    rows = np.arange(3)
+    u = rng.normal(size=(3, 6)) / 4
+    alpha, beta, gamma, phi, level, slope = models.params(u, rows)
+    errors, means, _, states = models.run(u, rows, keep_states=True)
+    alone = models._run_without_ratios(u[:2], rows[:2], False)
+    for i in rows:
+        b, lv, s = slope[i], level[i], models.s0[i].copy()
+        ratio = models.season[i] == "M"
+        for t in range(models.n[i]):
+            trend, j = lv + phi[i] * b, t % 4
+            mean = trend * s[j] if ratio else trend + s[j]
+            r = models.y[i, t] - mean
+            by_season, by_trend = (s[j], trend) if ratio else (1.0, 1.0)
+            lv, b, s[j] = trend + alpha[i] * r / by_season, phi[i] * b + beta[i] * r / by_season, s[j] + gamma[i] * r / by_trend
+            assert np.allclose([errors[i, t], means[i, t]], [r, mean])
+        assert np.isnan(errors[i, models.n[i] :]).all()
+        assert np.allclose([states[0][i], states[1][i], *states[2][i]], [lv, b, *s])
+    assert np.array_equal(alone[0], errors[:2], equal_nan=True)
