@@ -60,3 +60,14 @@ def test_model_fits_run_on_arrow_batches(spark):
     plan = _plan(df)
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_series_are_shuffled_once_into_parts_of_bounded_size(spark, monkeypatch):
+    from demandkit.operators import weekly
+
+    folder = data_dir("sf0.001")
+    for job in (queries.rolling_stats_12, queries.half_length_period, queries.repeated_series_weeks):
+        assert _plan(job(spark, folder)).count("Exchange") == 1
+    few = queries.rolling_stats_12(spark, folder).rdd.getNumPartitions()
+    monkeypatch.setattr(weekly, "ROWS_TOGETHER", 100)
+    assert queries.rolling_stats_12(spark, folder).rdd.getNumPartitions() > few
