@@ -71,3 +71,14 @@ def test_series_are_shuffled_once_into_parts_of_bounded_size(spark, monkeypatch)
     few = queries.rolling_stats_12(spark, folder).rdd.getNumPartitions()
     monkeypatch.setattr(weekly, "ROWS_TOGETHER", 100)
     assert queries.rolling_stats_12(spark, folder).rdd.getNumPartitions() > few
+
+
+def test_promotions_are_joined_without_a_second_shuffle_of_the_sales(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.promo_flags_by_series_week(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sales = plan[plan.index("SortMergeJoin") :]
+    assert sales.count("Exchange") == 2
