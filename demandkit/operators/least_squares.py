@@ -8,7 +8,7 @@ a matrix of a few numbers within each row. All of it is built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -22,6 +22,13 @@ def product_sums(predictors: list[Column], outcome: Column, over: WindowSpec | N
     A row that lacks one of them counts in none. Without ``over`` this is an
     aggregate; with it, a window expression.
     """
+    upper = _products(predictors, outcome, over)
+    k = len(predictors) + 1
+    return F.array(*[F.array(*[upper[min(i, j), max(i, j)] for j in range(k)]) for i in range(k)])
+
+
+def _products(predictors: list[Column], outcome: Column, over: WindowSpec | None) -> dict[tuple[int, int], Column]:
+    """The upper half of ``product_sums``."""
     terms = [*predictors, outcome]
     complete = outcome.isNotNull()
     for p in predictors:
@@ -31,8 +38,7 @@ def product_sums(predictors: list[Column], outcome: Column, over: WindowSpec | N
         found = F.coalesce(F.sum(F.when(complete, a * b)) if over is None else F.sum(F.when(complete, a * b)).over(over), F.lit(0.0))
         return found.cast("double")
 
-    upper = {(i, j): total(a, terms[j]) for i, a in enumerate(terms) for j in range(i, len(terms))}
-    return F.array(*[F.array(*[upper[min(i, j), max(i, j)] for j in range(len(terms))]) for i in range(len(terms))])
+    return {(i, j): total(a, terms[j]) for i, a in enumerate(terms) for j in range(i, len(terms))}
 
 
 def solved(sums: Column, n_predictors: int) -> Column:
@@ -61,6 +67,32 @@ def solved(sums: Column, n_predictors: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(n_predictors - 1)), sums, eliminate)
 
 
+def with_predicted(df: DataFrame, predictors: list[str], outcome: str, over: WindowSpec, name: str, only: Column | None = None) -> DataFrame:
+    """Add what the least-squares fit of the rows in ``over`` expects of each row's outcome.
+
+    It is null where a predictor is. The elimination is that of ``solved``, but
+    each number is a column of its own, which is much faster for a fit per row.
+    Where ``only`` is given, other rows count in the sums but aren't returned.
+    """
+    k, kept = len(predictors), df.columns
+    sums = _products([F.col(p) for p in predictors], F.col(outcome), over)
+    df = df.select("*", *[value.alias(f"_sum_{i}_{j}") for (i, j), value in sums.items() if i < k])
+    df = df if only is None else df.where(only)
+    cells = {(i, j): F.col(f"_sum_{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k + 1)}
+    diagonal = [f"_sum_{i}_{i}" for i in range(k)]
+    for p in range(k):
+        pivot = cells[p, p]
+        usable = pivot > UNEXPLAINED * F.col(diagonal[p])
+        after = {}
+        for i in range(k):
+            for j in range(p + 1, k + 1):
+                value = cells[i, j]
+                after[i, j] = F.when(usable, value / pivot).otherwise(0.0) if i == p else F.when(usable, value - cells[i, p] * cells[p, j] / pivot).otherwise(value)
+        df = df.select(*kept, *diagonal, *[value.alias(f"_cell_{p}_{i}_{j}") for (i, j), value in after.items()])
+        cells = {(i, j): F.col(f"_cell_{p}_{i}_{j}") for i, j in after}
+    return df.select(*kept, sum((cells[i, k] * F.col(x) for i, x in enumerate(predictors)), F.lit(0.0)).alias(name))
+
+
 def coefficient(fit: Column, i: int, n_predictors: int) -> Column:
     """Coefficient ``i`` of a solved fit, null if its predictor is left out."""
     return F.when(fit[i][i] > 0, fit[i][n_predictors])

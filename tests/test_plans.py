@@ -82,3 +82,10 @@ def test_promotions_are_joined_without_a_second_shuffle_of_the_sales(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     sales = plan[plan.index("SortMergeJoin") :]
     assert sales.count("Exchange") == 2
+
+
+def test_backtest_sorts_series_once_and_fits_in_plain_columns(spark):
+    from demandkit.plans import model_queries
+
+    plan = _plan(model_queries.rolling_forecast_backtest(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and plan.count("+- Sort [") == 1 and "lambdafunction" not in plan
