@@ -2,20 +2,21 @@
 
 Each node is forecast by last year's units of the same week plus the mean
 change over the year. That is linear in the units, so the forecasts of a
-node's children add up to its own without a correction. All levels come from
-one pass: weekly units are summed for the lowest level, spread to the levels
-above it and paired with the week a year later, without a join.
+node's children add up to its own without a correction. A product's rows at one
+customer of the highest level are shuffled together. Weekly units of all levels
+below are summed there and compared with those a year earlier by a window, so
+that neither sums nor pairs are shuffled again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.columns import UNITS, WEEK
-from demandkit.operators.weekly import weekly_units
+from demandkit.operators.weekly import series_together, weekly_units
 
 CUSTOMER_LEVELS = ["corporate_entity", "banner", "regional", "partner"]
 YEAR = 364
@@ -23,11 +24,20 @@ YEAR = 364
 WIDTHS = {"90": 1.644854, "95": 1.959964}
 
 
-def _nodes(product: str, levels: list[str]) -> Column:
-    """The nodes a row belongs to: the product, and each level with those above it."""
-    names = [product.removesuffix("_id"), *levels]
-    own = [[F.col(c) if i < depth else F.lit(None).cast("string") for i, c in enumerate(levels)] for depth in range(len(names))]
-    return F.array(*[F.struct(F.lit(name).alias("level"), *[v.alias(c) for v, c in zip(values, levels)]) for name, values in zip(names, own)])
+def _nodes(levels: list[str]) -> Column:
+    """The customer nodes a row belongs to: each level with those above it, but for the highest, which all share."""
+    own = [[F.col(c) if i <= depth else F.lit(None).cast("string") for i, c in enumerate(levels)] for depth in range(len(levels))]
+    return F.array(*[F.struct(F.lit(name).alias("level"), *[v.alias(c) for v, c in zip(values[1:], levels[1:])]) for name, values in zip(levels, own)])
+
+
+def _node_units(long: DataFrame, rows: int, product: str, levels: list[str]) -> list[DataFrame]:
+    """Weekly units of every product, and of every customer node of it."""
+    none = [F.lit(None).cast("string").alias(c) for c in levels]
+    products = weekly_units(long, [product]).select(product, F.lit(product.removesuffix("_id")).alias("level"), *none, WEEK, UNITS)
+    lowest = weekly_units(series_together(long, rows, [product, levels[0]]), [product, *levels])
+    spread = lowest.select(product, levels[0], WEEK, UNITS, F.explode(_nodes(levels)).alias("node"))
+    spread = spread.select(product, "node.level", levels[0], *[f"node.{c}" for c in levels[1:]], WEEK, UNITS)
+    return [products, spread.groupBy(product, "level", *levels, WEEK).agg(F.sum(UNITS).alias(UNITS))]
 
 
 def hierarchy_forecasts(long: DataFrame, cutoff: str, product: str = "material_id", levels: list[str] = CUSTOMER_LEVELS, horizon: int = 6) -> DataFrame:
@@ -39,22 +49,31 @@ def hierarchy_forecasts(long: DataFrame, cutoff: str, product: str = "material_i
     """
     start, year = dt.date.fromisoformat(cutoff), dt.timedelta(YEAR)
     # As many dates as the calendar has weeks.
-    weeks = {row[0] for row in long.select(WEEK).distinct().collect() if row[0]}
+    counted = long.groupBy(WEEK).count().collect()
+    weeks = {row[0] for row in counted if row[0]}
     paired = [w for w in weeks if w < start and w - year in weeks]
     saturday = start + dt.timedelta((5 - start.weekday()) % 7)
     ahead = [saturday + dt.timedelta(7 * k) for k in range(horizon)]
 
     node = [product, "level", *levels]
-    spread = weekly_units(long, [product, *levels]).select(product, WEEK, UNITS, F.explode(_nodes(product, levels)).alias("node")).select(product, "node.*", WEEK, UNITS)
-    none = F.lit(None).cast(spread.schema[UNITS].dataType)
-    now = F.struct(F.col(WEEK).alias("date"), F.col(UNITS).alias("units"), none.alias("year_ago"))
-    later = F.struct(F.date_add(WEEK, YEAR).alias("date"), none.alias("units"), F.col(UNITS).alias("year_ago"))
-    dated = spread.select(*node, (F.col(WEEK) < F.lit(start)).alias("known"), F.explode(F.array(now, later)).alias("at")).select(*node, "known", "at.*")
-    dated = dated.groupBy(*node, "date").agg(F.max("known").alias("known"), F.sum("units").alias("units"), F.sum("year_ago").alias("year_ago"))
-
-    change = F.when(F.col("date").isin(paired), (F.coalesce("units", F.lit(0)) - F.coalesce("year_ago", F.lit(0))).cast("double"))
-    future = [F.max(F.when(F.col("date") == F.lit(day), F.col(c))).alias(f"{c}_{k}") for k, day in enumerate(ahead) for c in ("units", "year_ago")]
-    known = dated.groupBy(*node).agg(F.max("known").alias("known"), F.sum(change).alias("total"), F.sum(change * change).alias("squares"), *future).where("known")
+    dates = Window.partitionBy(*node).orderBy(F.unix_date(WEEK))
+    year_ago = F.coalesce(F.first(UNITS).over(dates.rangeBetween(-YEAR, -YEAR)), F.lit(0))
+    no_later = F.first(UNITS).over(dates.rangeBetween(YEAR, YEAR)).isNull()
+
+    def summed(units: DataFrame) -> DataFrame:
+        """One row per node: its changes over the year, and what the coming weeks need."""
+        # A week without a row has a change too if there was one a year earlier: all of it is lost.
+        lost = F.when(no_later & F.col(WEEK).isin([w - year for w in paired]), -F.col(UNITS).cast("double"))
+        change = F.when(F.col(WEEK).isin(paired), (F.col(UNITS) - year_ago).cast("double"))
+        changes = units.select(*node, WEEK, UNITS, change.alias("change"), lost.alias("lost"))
+        future = [F.max(F.when(F.col(WEEK) == F.lit(day), F.col(UNITS))).alias(f"{c}_{k}") for k, at in enumerate(ahead) for c, day in (("units", at), ("year_ago", at - year))]
+        total = F.sum(F.coalesce("change", F.lit(0.0)) + F.coalesce("lost", F.lit(0.0)))
+        squares = F.sum(F.coalesce(F.col("change") * F.col("change"), F.lit(0.0)) + F.coalesce(F.col("lost") * F.col("lost"), F.lit(0.0)))
+        known = F.max(F.col(WEEK) < F.lit(start))
+        return changes.groupBy(*node).agg(known.alias("known"), total.alias("total"), squares.alias("squares"), *future).where("known")
+
+    products, customers = _node_units(long, sum(row[1] for row in counted), product, levels)
+    known = summed(products).unionByName(summed(customers))
 
     n = F.lit(float(len(paired)))
     mean = F.coalesce(F.try_divide("total", n), F.lit(0.0))

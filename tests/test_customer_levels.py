@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from demandkit.operators import hierarchy
 from demandkit.operators.distortions import distorted_periods
 from demandkit.operators.hierarchy import CUSTOMER_LEVELS, hierarchy_forecasts
 
@@ -56,3 +57,11 @@ def test_distorted_weeks_form_periods(spark):
         r = got[day[first] - dt.timedelta(6)]
         assert (r.entity, r.end_date, r.weeks, r.in_calendar) == ("a", day[last], last - first + 1, listed)
         assert r.unit_effect == pytest.approx(sum(units[i] - usual[i] for i in range(first, last + 1)))
+
+
+def test_customer_nodes_are_summed_without_another_shuffle(spark):
+    sales = spark.createDataFrame([("m", "e", "b", "r", "p", None, 1.0)], "material_id string, corporate_entity string, banner string, regional string, partner string, week_date date, units_sold double")
+    products, customers = hierarchy._node_units(sales, 1, "material_id", hierarchy.CUSTOMER_LEVELS)
+    assert customers._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(row.level for row in customers.collect()) == ["banner", "corporate_entity", "partner", "regional"]
+    assert [row.level for row in products.collect()] == ["material"]
