@@ -130,4 +130,5 @@ def language_of(df: DataFrame, text: Column, model: LanguageModel) -> Column:
             language, score = score_texts(series.tolist(), shared.value)
             yield pd.DataFrame({"language": language, "score": score})
 
-    return identify(text)
+    # Else a filter on the language would have every text scored a second time.
+    return identify.asNondeterministic()(text)

@@ -29,6 +29,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class PieceVocabulary:
     byte_ids: dict[int, int]
     unknown: int
     #: By id: the pieces that can occur, as they grow at their left and right edge.
-    edges: dict[int, tuple[list, list] | None]
+    edges: dict[int, tuple[tuple, tuple] | None]
 
 
 def read_vocabulary(model_file: str) -> PieceVocabulary:
@@ -69,13 +70,15 @@ def read_vocabulary(model_file: str) -> PieceVocabulary:
         raise ValueError("pieces that span words or lines aren't supported")
     if any(c not in scores for p in scores for c in p):
         raise ValueError("a piece has a character that isn't a piece itself")
-    edges: dict[int, tuple[list, list] | None] = {}
+    edges: dict[int, tuple[tuple, tuple] | None] = {}
+    # Pieces grow from the same few symbols, so each symbol with its score is kept once.
+    once: dict[tuple[str, float], tuple[str, float]] = {}
     for i in plain:
         piece, steps = pieces[i], []
         # A piece that its own characters don't merge into never occurs.
         if _merge(list(piece), scores, steps) == [piece]:
             in_order = all(a[0] >= b[0] for a, b in zip(steps, steps[1:]))
-            edges[i] = (_edge(piece[0], [(s, a) for s, a, _ in steps]), _edge(piece[-1], [(s, b) for s, _, b in steps])) if in_order else None
+            edges[i] = (_edge(piece[0], [(s, a) for s, a, _ in steps], once), _edge(piece[-1], [(s, b) for s, _, b in steps], once)) if in_order else None
     return PieceVocabulary(pieces, scores, byte_ids, model.unk_id(), edges)
 
 
@@ -94,15 +97,18 @@ def _merge(symbols: list[str], scores: dict[str, float], steps: list | None = No
             steps.append((score, symbols[0], symbols[-1]))
 
 
-def _edge(first: str, steps: list[tuple[float, str]]) -> list[tuple[str, float]]:
+def _edge(first: str, steps: list[tuple[float, str]], once: dict) -> tuple[tuple[str, float], ...]:
     """The symbols at one edge of a piece as it grows from its ``first``
-    character, each with the score of the merge that replaces it."""
+    character, each with the score of the merge that replaces it.
+
+    Equal entries are taken from ``once``.
+    """
     seen, ends = [first], []
     for score, symbol in steps:
         if symbol != seen[-1]:
             seen.append(symbol)
             ends.append(score)
-    return list(zip(seen, [*ends, -math.inf]))
+    return tuple(once.setdefault(entry, entry) for entry in zip(seen, [*ends, -math.inf]))
 
 
 class _Remembered(dict):
@@ -229,6 +235,8 @@ class PieceEncoder:
 def _encoder(shared: Broadcast) -> PieceEncoder:
     """The worker's encoder, kept with the vocabulary until tasks need neither."""
     if not hasattr(shared, "encoder"):
+        # Workers serve one task after another; what earlier ones left comes back first.
+        pa.default_memory_pool().release_unused()
         shared.encoder = PieceEncoder(shared.value)
     return shared.encoder
 

@@ -8,7 +8,7 @@ from demandkit.session import ship_package
 
 #: Bytes of a batch of rows handed to a worker. Texts vary from a few words to
 #: megabytes, so rows alone don't bound a worker's memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -32,3 +32,11 @@ def test_a_scarce_language_does_not_shrink_the_mix(spark):
     count = {r["lang"]: r["count"] for r in mixed}
     # English and German are to have five and two parts of the tokens.
     assert abs(sum(count.values()) - 2000) < 100 and abs(count["de"] / sum(count.values()) - 2 / 7) < 0.03
+
+
+def test_languages_are_identified_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "The cat sat on the mat", "en", "web", 22), (2, None, None, "web", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("identify(") == 1
+    assert [r.doc_id for r in kept.collect()] == [1]
