@@ -18,12 +18,14 @@ def seasonal_decompose(df: DataFrame, keys: list[str] = DIMENSIONS, value: str =
     with a trend, centred so the phase means sum to zero. Only series with at
     least ``min_rows`` rows (default two periods) are decomposed.
 
-    All windows share the series partitioning, so the plan shuffles once.
+    All windows share the series partitioning, so the plan shuffles once, and
+    two orders, so it sorts twice.
     """
     min_rows = 2 * period if min_rows is None else min_rows
     half = period // 2
     w = Window.partitionBy(*keys).orderBy(WEEK)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.count(F.lit(1)).over(w.rowsBetween(*whole))
     x = F.col(value).cast("double")
     base = df.select(*keys, WEEK, x.alias(value)).withColumn("_n", n).filter(F.col("_n") >= min_rows)
     base = base.withColumn("_i", F.row_number().over(w) - 1)
@@ -36,9 +38,10 @@ def seasonal_decompose(df: DataFrame, keys: list[str] = DIMENSIONS, value: str =
     defined = (F.col("_i") >= half) & (F.col("_i") <= F.col("_n") - 1 - half)
     base = base.withColumn("trend", F.when(defined, trend))
     base = base.withColumn("_phase", F.pmod(F.col("_i"), F.lit(period)))
-    phase_mean = F.avg(F.col(value) - F.col("trend")).over(Window.partitionBy(*keys, "_phase"))
+    phase = Window.partitionBy(*keys, "_phase").orderBy(WEEK)
+    phase_mean = F.avg(F.col(value) - F.col("trend")).over(phase.rowsBetween(*whole))
     base = base.withColumn("_pm", phase_mean)
-    first_of_phase = F.row_number().over(Window.partitionBy(*keys, "_phase").orderBy(WEEK)) == 1
+    first_of_phase = F.row_number().over(phase) == 1
     base = base.withColumn("_first", first_of_phase)
     centre = F.avg(F.when(F.col("_first"), F.col("_pm"))).over(Window.partitionBy(*keys))
     base = base.withColumn("seasonal", F.col("_pm") - centre)

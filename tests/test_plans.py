@@ -89,3 +89,8 @@ def test_backtest_sorts_series_once_and_fits_in_plain_columns(spark):
 
     plan = _plan(model_queries.rolling_forecast_backtest(spark, data_dir("sf0.001")))
     assert plan.count("Exchange") == 1 and plan.count("+- Sort [") == 1 and "lambdafunction" not in plan
+
+
+def test_decomposition_sorts_series_twice(spark):
+    plan = _plan(queries.seasonal_decompose_52(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and plan.count("+- Sort [") == 2
