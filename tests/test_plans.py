@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale."""
 
+from pyspark.sql import functions as F
+
 from folders import data_dir
 from demandkit.plans import queries
 
@@ -94,3 +96,14 @@ def test_backtest_sorts_series_once_and_fits_in_plain_columns(spark):
 def test_decomposition_sorts_series_twice(spark):
     plan = _plan(queries.seasonal_decompose_52(spark, data_dir("sf0.001")))
     assert plan.count("Exchange") == 1 and plan.count("+- Sort [") == 2
+
+
+def test_unit_root_tests_fill_their_partitions(spark):
+    from demandkit.models import jobs
+
+    series = F.explode(F.sequence(F.lit(1), F.lit(20))).alias("i")
+    # Made-up series of 20 equal steps each.
+    weekly = spark.range(1500).select(F.col("id").alias("key"), series).select("key", F.date_add(F.lit("2020-01-04").cast("date"), F.col("i") * 7).alias("week_date"), F.col("i").alias("units_sold"))
+    tested = jobs.adf_by_series(weekly, ["key"])
+    assert tested.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert tested.count() == 1500
