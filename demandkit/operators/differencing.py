@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.columns import DIMENSIONS, UNITS
-from demandkit.operators.decompose import seasonal_decompose
-from demandkit.operators.joins import join_null_safe
+from demandkit.columns import DIMENSIONS
+from demandkit.models.arima import seasonal_strength as explained_by_season
 from demandkit.operators.smoothing import packed_series
+from demandkit.session import ship_package
 
 #: The KPSS statistic above which a level isn't stationary, at 5%.
 KPSS_LIMIT = 0.463
@@ -56,14 +58,19 @@ def kpss(values: Column) -> Column:
     return F.when(F.array_min(values) == F.array_max(values), 0.0).otherwise(_with(centred, statistic))
 
 
-def seasonal_strength(weekly: DataFrame, keys: list[str] = DIMENSIONS, period: int = 52) -> DataFrame:
-    """Share of the detrended variance that the season explains, from 0 to 1.
+def seasonal_strength(values: Column, period: int = 52) -> Column:
+    """Share of an array's detrended variance that the season explains, from 0 to 1.
 
-    Series of fewer than two periods have no row.
+    Null for fewer than two periods of values. It comes from the decomposition
+    of ``seasonal_decompose``, but the series stays in its array, so that no
+    rows are sorted or joined.
     """
-    parts = seasonal_decompose(weekly, keys, UNITS, period).where("residual IS NOT NULL")
-    spread = parts.groupBy(*keys).agg(F.var_pop("residual").alias("rest"), F.var_pop(F.col("seasonal") + F.col("residual")).alias("all"))
-    return spread.select(*keys, F.coalesce(F.greatest(F.lit(0.0), 1 - F.try_divide("rest", "all")), F.lit(0.0)).alias("seasonal_strength"))
+
+    @F.pandas_udf("double")
+    def strength(series: pd.Series) -> pd.Series:
+        return pd.Series([None if len(x) < 2 * period else 0.0 if np.ptp(x) == 0 else explained_by_season(x, period) for x in series], dtype="float64")
+
+    return strength(values)
 
 
 def differences_needed(weekly: DataFrame, keys: list[str] = DIMENSIONS, period: int = 52, min_rows: int = 20) -> DataFrame:
@@ -72,8 +79,10 @@ def differences_needed(weekly: DataFrame, keys: list[str] = DIMENSIONS, period:
     A strong season is differenced first; then the series is differenced until
     its KPSS statistic is within the limit, twice at most.
     """
-    packed = packed_series(weekly, keys).where(F.size("rows") >= min_rows).select(*keys, F.col("rows.units").alias("x"))
-    both = join_null_safe(packed, seasonal_strength(weekly, keys, period), keys, "left")
+    ship_package(weekly.sparkSession)
+    # An array of its own: a field of the rows would be taken out anew at each use.
+    packed = packed_series(weekly, keys).where(F.size("rows") >= min_rows).select(*keys, F.transform("rows", lambda row: row["units"]).alias("x"))
+    both = packed.withColumn("seasonal_strength", seasonal_strength(F.col("x"), period))
     both = both.withColumn("seasonal_differences", F.coalesce((F.col("seasonal_strength") > STRENGTH_LIMIT).cast("int"), F.lit(0)))
     both = both.withColumn("x", F.when(F.col("seasonal_differences") == 1, difference(F.col("x"), period)).otherwise(F.col("x")))
     once = difference(F.col("x"))

@@ -107,3 +107,8 @@ def test_unit_root_tests_fill_their_partitions(spark):
     tested = jobs.adf_by_series(weekly, ["key"])
     assert tested.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert tested.count() == 1500
+
+
+def test_differences_pack_series_without_sorting_or_joining_them(spark):
+    plan = _plan(queries.differences_needed(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Window" not in plan
