@@ -112,3 +112,14 @@ def test_unit_root_tests_fill_their_partitions(spark):
 def test_differences_pack_series_without_sorting_or_joining_them(spark):
     plan = _plan(queries.differences_needed(spark, data_dir("sf0.001")))
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Window" not in plan
+
+
+def test_stationarity_report_packs_series_in_parts_of_bounded_size(spark, monkeypatch):
+    from demandkit.models import jobs
+    from demandkit.plans import model_queries
+
+    test, tested = jobs.adf_by_series, []
+    monkeypatch.setattr(jobs, "adf_by_series", lambda w, *args, **kwargs: tested.append(w) or test(w, *args, **kwargs))
+    plan = _plan(model_queries.stationarity_report(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in _plan(tested[0])
+    assert "ShuffledHashJoin" in plan and "Window" not in plan and "Sort [" not in plan
