demand_shift_alerts: bring series together once, in parts of bounded size

Symptom: demand_shift_alerts spilled 239 MB to disk on 0.098 GB of sales rows (2,440 MB a GB) with Spark's default partition sizes.
Evidence: Weekly sums held nearly one entry a row for a whole scan split before the first shuffle, and packing sorted large partitions before a second one; a task held 566 MB.
Fix: Sales rows are shuffled by series once, into as many parts as the table's size asks for; sums and packed series then need no shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1952 -> 1292 s, shuffle 4.15 -> 1.21 GB, spill 3.27 -> 0.74 GB, read 0.14 -> 0.14 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 919 -> 1040 MB; at 6 GB of input CPU 11401 -> 6658 s, shuffle 30.86 -> 7.29 GB, spill 19.86 -> 5.60 GB, read 0.84 -> 0.85 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 1376 -> 1040 MB; with hot keys, at 1 GB of input CPU 1865 -> 1369 s, shuffle 4.15 -> 1.21 GB, spill 3.27 -> 0.69 GB, read 0.14 -> 0.14 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1007 -> 1040 MB.

@@ -357,7 +357,8 @@ def croston_forecast(spark: SparkSession, folder: str, alpha: float = 0.1, horiz
 
 def demand_shift_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Series whose demand has moved away from its smoothed level."""
-    return smoothing.demand_shifts(weekly.weekly_units(_long(spark, folder)), FORECAST_CUTOFF)
+    long = _long(spark, folder)
+    return smoothing.demand_shifts(weekly.weekly_units(weekly.series_together(long, long.count())), FORECAST_CUTOFF)
 
 
 def differences_needed(spark: SparkSession, folder: str) -> DataFrame:

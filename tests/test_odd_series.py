@@ -8,7 +8,7 @@ import pytest
 
 from demandkit.columns import DIMENSIONS
 from demandkit.models.adf import adf_test
-from demandkit.plans import model_queries
+from demandkit.plans import model_queries, queries
 
 FIRST = dt.date(2020, 1, 4)
 SCHEMA = ", ".join(f"{d} string" for d in DIMENSIONS) + ", week_date date, units_sold decimal(18,4), loaded_at timestamp"
@@ -43,3 +43,16 @@ def test_stationarity_report_of_odd_series(spark, tmp_path):
 
 def test_stationarity_report_of_an_empty_table(spark, tmp_path):
     assert model_queries.stationarity_report(spark, long_table(spark, tmp_path, [])).count() == 0
+
+
+def test_demand_shifts_of_odd_series(spark, tmp_path):
+    rows = [sold(None, i, 4) for i in range(30) if i != 3] + [sold(None, 3, 2), sold(None, 3, 2), sold(None, 3, None)]
+    rows += [sold("", i, None if i < 10 else 10) for i in range(20)] + [sold("late", 130, 1)]
+    got = {r.partner: r for r in queries.demand_shift_alerts(spark, long_table(spark, tmp_path, rows)).collect()}
+    assert set(got) == {None, ""}
+    assert (got[None].banner, got[None].weight, got[None].level, got[None].signal, got[None].shifted) == (None, 0.1, 4, None, False)
+    assert got[""].signal == pytest.approx(1) and got[""].shifted
+
+
+def test_demand_shifts_of_an_empty_table(spark, tmp_path):
+    assert queries.demand_shift_alerts(spark, long_table(spark, tmp_path, [])).count() == 0

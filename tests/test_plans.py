@@ -123,3 +123,13 @@ def test_stationarity_report_packs_series_in_parts_of_bounded_size(spark, monkey
     plan = _plan(model_queries.stationarity_report(spark, data_dir("sf0.001")))
     assert "REPARTITION_BY_NUM" in _plan(tested[0])
     assert "ShuffledHashJoin" in plan and "Window" not in plan and "Sort [" not in plan
+
+
+def test_demand_shifts_shuffle_series_once_into_parts_of_bounded_size(spark, monkeypatch):
+    from demandkit.operators import weekly
+
+    folder = data_dir("sf0.001")
+    assert _plan(queries.demand_shift_alerts(spark, folder)).count("Exchange") == 1
+    few = queries.demand_shift_alerts(spark, folder).rdd.getNumPartitions()
+    monkeypatch.setattr(weekly, "ROWS_TOGETHER", 100)
+    assert queries.demand_shift_alerts(spark, folder).rdd.getNumPartitions() > few
