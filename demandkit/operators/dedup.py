@@ -1,7 +1,8 @@
 """Versions of a series week: current value, first load, repeated keys.
 
 Each is a single hash aggregation with map-side partial aggregation, so a hot
-key is combined before the shuffle instead of collected in one task.
+key is combined before the shuffle instead of collected in one task. Rows that
+already lie together by series are grouped there, without another shuffle.
 """
 
 from __future__ import annotations

@@ -56,3 +56,15 @@ def test_demand_shifts_of_odd_series(spark, tmp_path):
 
 def test_demand_shifts_of_an_empty_table(spark, tmp_path):
     assert queries.demand_shift_alerts(spark, long_table(spark, tmp_path, [])).count() == 0
+
+
+def test_first_loads_of_odd_series(spark, tmp_path):
+    later = LOADED + dt.timedelta(1)
+    rows = [sold(None, 0, 9), sold(None, 0, 5), sold(None, 0, 1, later), sold(None, 0, 1, later)]
+    rows += [sold("", 0, 3), sold("", 0, None), sold("", 1, None, later), sold("", 1, 8)]
+    got = queries.first_load_per_week(spark, long_table(spark, tmp_path, rows)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([sold(None, 0, 5), sold("", 0, None), sold("", 1, 8)], key=str)
+
+
+def test_first_loads_of_an_empty_table(spark, tmp_path):
+    assert queries.first_load_per_week(spark, long_table(spark, tmp_path, [])).count() == 0

@@ -133,3 +133,13 @@ def test_demand_shifts_shuffle_series_once_into_parts_of_bounded_size(spark, mon
     few = queries.demand_shift_alerts(spark, folder).rdd.getNumPartitions()
     monkeypatch.setattr(weekly, "ROWS_TOGETHER", 100)
     assert queries.demand_shift_alerts(spark, folder).rdd.getNumPartitions() > few
+
+
+def test_first_loads_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    from demandkit.operators import weekly
+
+    folder = data_dir("sf0.001")
+    assert _plan(queries.first_load_per_week(spark, folder)).count("Exchange") == 1
+    few = queries.first_load_per_week(spark, folder).rdd.getNumPartitions()
+    monkeypatch.setattr(weekly, "ROWS_TOGETHER", 100)
+    assert queries.first_load_per_week(spark, folder).rdd.getNumPartitions() > few
